@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, at most one decimal point.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def parse_double(stripped: Column) -> Column:
     """Plain decimal text to double; units, commas and words give null."""
-    return F.when(stripped.rlike(_DECIMAL), stripped.try_cast("double"))
+    return F.when(stripped.rlike(DECIMAL_PATTERN), stripped).try_cast("double")
 
 
 def parse_int(stripped: Column) -> Column:

@@ -22,12 +22,20 @@ WHITESPACE = (
 # lower case after stripping); an empty cell is missing as well.
 MISSING_TOKENS = ("na", "n/a", "nan", "null", "-")
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+_WS_CHARS = tuple(WHITESPACE)
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space, tabs included."""
-    return F.btrim(c, F.lit(WHITESPACE))
+    """Remove leading and trailing white space, tabs included.
+
+    Most cells have none, so the trim only runs when the first or last
+    character is white space (two hash-set lookups per cell).
+    """
+    padded = F.left(c, F.lit(1)).isin(*_WS_CHARS) | F.right(c, F.lit(1)).isin(*_WS_CHARS)
+    return F.when(padded, F.btrim(c, F.lit(WHITESPACE))).otherwise(c)
 
 
 def is_missing_token(stripped: Column, tokens=MISSING_TOKENS) -> Column:
@@ -49,5 +57,5 @@ def first_upper_rest_lower(c: Column) -> Column:
 def parse_date(stripped: Column) -> Column:
     """A real calendar date written YYYY-MM-DD, else null."""
     return F.when(
-        stripped.rlike(_ISO_DATE), F.try_to_date(stripped, "yyyy-MM-dd")
+        stripped.rlike(ISO_DATE_PATTERN), F.try_to_date(stripped, "yyyy-MM-dd")
     )

@@ -3,58 +3,94 @@
 Nothing is dropped or repaired here: every line yields one typed row, and a
 cell that cannot be read becomes null. Range checks and repairs belong to
 validation and cleaning, which both start from this typed view.
+
+Parsing runs as three narrow projections (strip, blank out missing tokens,
+convert). Each stage refers to the previous one's columns, so the optimizer
+keeps the stages apart instead of inlining the stripping expression into
+every place that reads it, and the generated code stays small enough to be
+compiled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockrank.functions.numeric import parse_double, parse_int
+from flockrank.functions.numeric import DECIMAL_PATTERN
 from flockrank.functions.text import (
+    ISO_DATE_PATTERN,
     MISSING_TOKENS,
     first_upper_rest_lower,
     is_missing_token,
-    parse_date,
     strip_ws,
 )
-from flockrank.schema import DOUBLE_FIELDS, INT_FIELDS, RECORD_COLUMNS, TEXT_FIELDS
+from flockrank.schema import DOUBLE_FIELDS, INT_FIELDS, NUMERIC_FIELDS, RECORD_COLUMNS, UPLOAD_FIELDS
 
 # cull_reason keeps a lone '-' as written: it is the uploaders' "no reason".
-_REASON_TOKENS = tuple(t for t in MISSING_TOKENS if t != "-")
+REASON_TOKENS = tuple(t for t in MISSING_TOKENS if t != "-")
+# Fields whose text must parse to a date or a number.
+PARSED_FIELDS = ("birth_date",) + DOUBLE_FIELDS + INT_FIELDS
+
+
+def _tokens(field: str):
+    return REASON_TOKENS if field == "cull_reason" else MISSING_TOKENS
 
 
-def present(name: str, tokens=MISSING_TOKENS) -> Column:
-    """Stripped cell text, or null when the cell is missing."""
-    s = strip_ws(F.col(name))
-    return F.when(~is_missing_token(s, tokens), s)
+def parse_fields(uploads: DataFrame, prefix: str = "p_", failures: bool = False) -> DataFrame:
+    """The lines with every business field parsed into ``{prefix}{field}``.
+
+    The input columns are kept. ``cull_flag`` is parsed without its default
+    here. With ``failures``, ``bad_{field}`` flags mark date and number cells
+    that hold text (not a missing token) which does not parse.
+
+    Each stage selects only what the next one needs, which keeps every
+    projection narrow enough for whole-stage code generation.
+    """
+    keep = [F.col(c) for c in uploads.columns]
+    stripped = uploads.select(*keep, *[strip_ws(F.col(f)).alias(f"_s_{f}") for f in UPLOAD_FIELDS])
+    present = stripped.select(
+        *keep,
+        *[
+            F.when(~is_missing_token(F.col(f"_s_{f}"), _tokens(f)), F.col(f"_s_{f}")).alias(f"_m_{f}")
+            for f in UPLOAD_FIELDS
+        ],
+    )
+    typed = []
+    for f in UPLOAD_FIELDS:
+        m = F.col(f"_m_{f}")
+        if f == "sex":
+            v = first_upper_rest_lower(m)
+        elif f == "birth_date":
+            v = F.try_to_date(F.when(m.rlike(ISO_DATE_PATTERN), m), "yyyy-MM-dd")
+        elif f in NUMERIC_FIELDS:
+            # The cast only sees text that matched the pattern (or null), so
+            # it never takes the slow failure path.
+            v = F.when(m.rlike(DECIMAL_PATTERN), m).try_cast("double")
+        else:
+            v = m
+        typed.append(v.alias(f"{prefix}{f}"))
+    missing_flags = [F.col(f"_m_{f}").isNull().alias(f"_miss_{f}") for f in PARSED_FIELDS] if failures else []
+    parsed = present.select(*keep, *typed, *missing_flags)
 
+    def final(f: str):
+        v = F.col(f"{prefix}{f}")
+        return F.when(v == F.floor(v), v.try_cast("int")) if f in INT_FIELDS else v
 
-def parsed_field(name: str) -> Column:
-    """Typed value of one business field, before any default is applied."""
-    if name == "cull_reason":
-        return present(name, _REASON_TOKENS)
-    if name in TEXT_FIELDS:
-        return present(name)
-    if name == "sex":
-        return first_upper_rest_lower(present(name))
-    if name == "birth_date":
-        return parse_date(present(name))
-    if name in DOUBLE_FIELDS:
-        return parse_double(present(name))
-    if name in INT_FIELDS:
-        return parse_int(present(name))
-    raise KeyError(name)
+    out = [F.col(c) for c in uploads.columns] + [final(f).alias(f"{prefix}{f}") for f in UPLOAD_FIELDS]
+    if failures:
+        out += [(~F.col(f"_miss_{f}") & final(f).isNull()).alias(f"bad_{f}") for f in PARSED_FIELDS]
+    return parsed.select(*out)
 
 
 def coerce_to_schema(uploads: DataFrame) -> DataFrame:
     """One typed record per upload line (columns of ``RECORD_COLUMNS``)."""
+    parsed = parse_fields(uploads.select("record_id", "file_id", "received_at", *UPLOAD_FIELDS))
     cols = []
     for c in RECORD_COLUMNS:
         if c in ("record_id", "file_id", "received_at"):
             cols.append(F.col(c))
         elif c == "cull_flag":
-            cols.append(F.coalesce(parsed_field(c), F.lit(0)).alias(c))
+            cols.append(F.coalesce(F.col("p_cull_flag"), F.lit(0)).alias(c))
         else:
-            cols.append(parsed_field(c).alias(c))
-    return uploads.select(*cols)
+            cols.append(F.col(f"p_{c}").alias(c))
+    return parsed.select(*cols)

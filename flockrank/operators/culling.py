@@ -41,13 +41,16 @@ def add_cull_reasons(
     group_cols: Sequence[str] = (),
     with_reproduction: bool = True,
     approx: bool = False,
+    thresholds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Survivors with ``reasons``, ``cull_recommended`` and ``cull_reasons`` text.
 
     Thresholds are one row per group (one row per preset at most), joined
-    back by broadcast.
+    back by broadcast. ``thresholds_from`` names an equivalent, simpler
+    frame of the same survivors to take the percentiles from.
     """
-    th = cull_thresholds(survivors, group_cols, approx)
+    base = survivors if thresholds_from is None else thresholds_from
+    th = cull_thresholds(base, group_cols, approx)
     if group_cols:
         joined = survivors.join(F.broadcast(th), list(group_cols), "left")
     else:

@@ -13,19 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockrank.functions.text import is_missing_token, strip_ws
-from flockrank.operators.coerce import parsed_field
+from flockrank.operators.coerce import PARSED_FIELDS, parse_fields
 from flockrank.schema import (
-    DOUBLE_FIELDS,
-    INT_FIELDS,
-    NUMERIC_FIELDS,
     OPTIONAL_FIELDS,
     REQUIRED_FIELDS,
     SEX_CODES,
 )
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
-PARSED_FIELDS = ("birth_date",) + DOUBLE_FIELDS + INT_FIELDS
 
 # Numeric range rules of an animal record: (column, rule text, lower, upper).
 RANGE_RULES = (
@@ -64,22 +59,14 @@ def schema_column_check(uploads: DataFrame) -> DataFrame:
     return spark.createDataFrame(schema_findings(uploads.columns), "column_name string, severity string, kind string")
 
 
-def _raw_present(name: str) -> Column:
-    return ~is_missing_token(strip_ws(F.col(name)))
-
-
-def unparseable(name: str) -> Column:
-    """The raw cell is not missing but its parsed value is null."""
-    return _raw_present(name) & parsed_field(name).isNull()
-
-
 def type_parse_failures(uploads: DataFrame) -> DataFrame:
     """Per parsed column: unparseable non-missing cells and the smallest of them."""
+    parsed = parse_fields(uploads, failures=True)
     aggs = []
     for c in PARSED_FIELDS:
-        bad = unparseable(c)
+        bad = F.col(f"bad_{c}")
         aggs.append(F.struct(F.count_if(bad).alias("failures"), F.min(F.when(bad, F.col(c))).alias("sample")).alias(c))
-    agg = uploads.agg(*aggs)
+    agg = parsed.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("_pos"), F.col(c).alias("s")) for i, c in enumerate(PARSED_FIELDS)])
     return (
         agg.select(F.explode(rows).alias("_r"))
@@ -149,16 +136,8 @@ def duplicate_animal_ids(typed: DataFrame) -> DataFrame:
 
 
 def with_parsed(uploads: DataFrame) -> DataFrame:
-    """The raw lines plus every parsed field as ``p_<name>``."""
-    from flockrank.schema import UPLOAD_FIELDS
-
-    parsed = {}
-    for c in UPLOAD_FIELDS:
-        v = parsed_field(c)
-        if c == "cull_flag":
-            v = F.coalesce(v, F.lit(0))
-        parsed[f"p_{c}"] = v
-    return uploads.withColumns(parsed)
+    """The raw lines plus parsed fields ``p_<name>`` and parse-failure flags ``bad_<name>``."""
+    return parse_fields(uploads, failures=True)
 
 
 def violation_codes(as_of: dt.date = DEFAULT_AS_OF) -> Column:
@@ -177,8 +156,8 @@ def violation_codes(as_of: dt.date = DEFAULT_AS_OF) -> Column:
         | (both_nonzero(p("wt_300d"), p("wt_200d")) & (p("wt_300d") < p("wt_200d")))
     )
     any_unparseable = F.lit(False)
-    for c in ("birth_date",) + NUMERIC_FIELDS:
-        any_unparseable = any_unparseable | unparseable(c)
+    for c in PARSED_FIELDS:
+        any_unparseable = any_unparseable | F.col(f"bad_{c}")
     negative = F.lit(False)
     for c in NON_NEGATIVE_FIELDS:
         negative = negative | F.coalesce(p(c) < 0, F.lit(False))
@@ -186,7 +165,7 @@ def violation_codes(as_of: dt.date = DEFAULT_AS_OF) -> Column:
         _outside("p_footrot_score", 0, 5)
         | _outside("p_dag_score", 0, 5)
         | _outside("p_temperament", 1, 5)
-        | (p("cull_flag").isNotNull() & ~p("cull_flag").isin(0, 1))
+        | ~F.coalesce(p("cull_flag"), F.lit(0)).isin(0, 1)
     )
     codes = [
         F.when(p("animal_id").isNull(), F.lit("missing_animal_id")),
@@ -222,7 +201,9 @@ def validation_summary(uploads: DataFrame, typed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
     )
     dups = duplicate_animal_ids(typed).agg(F.coalesce(F.sum("extra"), F.lit(0)).alias("duplicate_ids"))
-    parse = uploads.agg(sum(F.count_if(unparseable(c)) for c in PARSED_FIELDS).alias("unparseable_values"))
+    parse = parse_fields(uploads, failures=True).agg(
+        sum(F.count_if(F.col(f"bad_{c}")) for c in PARSED_FIELDS).alias("unparseable_values")
+    )
     row = ranges.crossJoin(sex).crossJoin(dups).crossJoin(parse)
     return row.select(
         ((F.lit(missing_required) == 0) & (F.col("invalid_sex_values") == 0) & (F.col("range_violations") == 0)).alias("valid"),

@@ -51,6 +51,8 @@ def typed_columns() -> list:
     for c in RECORD_COLUMNS:
         if c in ("record_id", "file_id", "received_at"):
             out.append(F.col(c))
+        elif c == "cull_flag":
+            out.append(F.coalesce(F.col("p_cull_flag"), F.lit(0)).alias(c))
         else:
             out.append(F.col(f"p_{c}").alias(c))
     return out

@@ -29,7 +29,7 @@ from flockrank.operators.filters import (
     preset_thresholds,
 )
 from flockrank.operators.presets import Preset, checked_broadcast, valid_presets
-from flockrank.operators.ranking import add_rank
+from flockrank.operators.ranking import add_rank, score_ranks
 from flockrank.operators.scoring import (
     add_category_scores,
     add_composite,
@@ -70,14 +70,25 @@ class SelectionResult:
 
 
 def _ranks_and_culls(scored: DataFrame, group_cols=(), with_reproduction: bool = True, top: int = TOP_SELECTION) -> DataFrame:
-    """Global rank, ram rank, selection flag and cull reasons on scored survivors."""
-    ranked = add_rank(scored, "composite_score", "rank", group_cols)
-    ranked = ranked.withColumn("_ram", F.col("sex") == F.lit("Ram"))
-    ranked = add_rank(ranked, "composite_score", "_rank_in_class", [*group_cols, "_ram"])
-    ranked = ranked.withColumn("ram_rank", F.when(F.col("_ram"), F.col("_rank_in_class"))).withColumn(
-        "selection_recommended", F.coalesce(F.col("ram_rank") <= top, F.lit(False))
-    ).drop("_ram", "_rank_in_class")
-    return add_cull_reasons(ranked, group_cols, with_reproduction=with_reproduction)
+    """Global rank, ram rank, selection flag and cull reasons on scored survivors.
+
+    The rank tables (one row per distinct score) and the cull thresholds
+    (one row per group) are each derived from the scored rows and joined
+    back once, so the scored rows are read a fixed number of times.
+    """
+    keys = list(group_cols)
+    overall = score_ranks(scored, "composite_score", keys)
+    rams = score_ranks(scored.where(F.col("sex") == F.lit("Ram")), "composite_score", keys).withColumnRenamed(
+        "rank", "ram_rank"
+    )
+    ranked = (
+        scored.join(overall, [*keys, "composite_score"], "left")
+        .withColumn("_ram", F.col("sex") == F.lit("Ram"))
+        .join(rams.withColumn("_ram", F.lit(True)), [*keys, "composite_score", "_ram"], "left")
+        .drop("_ram")
+        .withColumn("selection_recommended", F.coalesce(F.col("ram_rank") <= top, F.lit(False)))
+    )
+    return add_cull_reasons(ranked, keys, with_reproduction=with_reproduction, thresholds_from=scored)
 
 
 def full_selection(kpis: DataFrame, preset: Preset) -> SelectionResult:
