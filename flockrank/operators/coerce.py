@@ -94,3 +94,14 @@ def coerce_to_schema(uploads: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(f"p_{c}").alias(c))
     return parsed.select(*cols)
+
+
+def typed_fields(parsed: DataFrame, keep=()) -> DataFrame:
+    """The typed business fields of :func:`parse_fields` output, with defaults applied."""
+    cols = [F.col(c) for c in keep]
+    for f in UPLOAD_FIELDS:
+        v = F.col(f"p_{f}")
+        if f == "cull_flag":
+            v = F.coalesce(v, F.lit(0))
+        cols.append(v.alias(f))
+    return parsed.select(*cols)

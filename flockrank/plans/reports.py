@@ -247,3 +247,13 @@ def quality_page(uploads: DataFrame, typed: DataFrame, outlier_column: str = "wt
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quality_by_day(classified: DataFrame) -> DataFrame:
+    """Per UTC calendar day of arrival: lines, valid lines and quarantined lines."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    return classified.groupBy(day.alias("received_day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(F.col("status") == "valid").cast("bigint").alias("valid_lines"),
+        F.count_if(F.col("status") == "quarantined").cast("bigint").alias("quarantined_lines"),
+    )
