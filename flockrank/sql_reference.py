@@ -27,6 +27,35 @@ REFERENCES = {
     "global_rank": ("operators/global_rank.sql", ("selection_scored",)),
     "ram_selection_top10": ("operators/ram_selection_top10.sql", ("selection_scored",)),
     "cull_candidates": ("operators/cull_candidates.sql", ("selection_scored",)),
+    "cohort_statistics": ("operators/cohort_statistics.sql", ("anchored_cohorts",)),
+    "cohort_size_distribution": ("operators/cohort_size_distribution.sql", ("cohort_statistics",)),
+    "cohort_sanity_checks": ("operators/cohort_sanity_checks.sql", ("anchored_cohorts",)),
+    "cohort_merge_suggestions": ("operators/cohort_merge_suggestions.sql", ("cohort_statistics",)),
+    "cohort_key_compose": ("operators/cohort_key_compose.sql", ("clean_animals",)),
+    "age_in_days": ("operators/age_in_days.sql", ("current_animals",)),
+    "invalid_sex_values": ("operators/invalid_sex_values.sql", ("coerce_to_schema",)),
+    "range_rule_counts": ("operators/range_rule_counts.sql", ("coerce_to_schema",)),
+    "duplicate_animal_ids": ("operators/duplicate_animal_ids.sql", ("coerce_to_schema",)),
+    "categorical_value_counts": ("operators/categorical_value_counts.sql", ("coerce_to_schema",)),
+    "duplicate_row_count": ("operators/duplicate_row_count.sql", ()),
+    "quality_issue_scan": ("operators/quality_issue_scan.sql", ("coerce_to_schema",)),
+    "table_totals": ("operators/table_totals.sql", ("coerce_to_schema",)),
+    "missing_value_profile": ("operators/missing_value_profile.sql", ("coerce_to_schema",)),
+    "upload_format_routing": ("operators/upload_format_routing.sql", ()),
+    "declared_row_mismatch": ("operators/declared_row_mismatch.sql", ()),
+    "preset_weight_validation": ("operators/preset_weight_validation.sql", ()),
+    "list_presets": ("operators/list_presets.sql", ()),
+    "category_and_composite_scores": ("operators/category_and_composite_scores.sql", ("animal_kpis",)),
+    "soft_flags": ("operators/soft_flags.sql", ("selection_scored",)),
+    "filter_summary": ("operators/filter_summary.sql", ("selection_scored", "animal_kpis")),
+    "cull_reason_counts": ("operators/cull_reason_counts.sql", ("selection_scored",)),
+    "top_n_ranked": ("operators/top_n_ranked.sql", ("selection_scored",)),
+    "kpi_sanity_checks": ("operators/kpi_sanity_checks.sql", ("animal_kpis",)),
+    "run_summary": ("plans/run_summary.sql", ("selection_scored", "animal_kpis")),
+    "retention_rates": ("plans/retention_rates.sql", ("selection_scored", "animal_kpis")),
+    "report_headline_counts": ("plans/report_headline_counts.sql", ("selection_scored",)),
+    "ranked_summary_table": ("plans/ranked_summary_table.sql", ("selection_scored", "animal_kpis")),
+    "cull_summary_table": ("plans/cull_summary_table.sql", ("selection_scored",)),
 }
 # Building blocks that are not jobs of their own.
 INTERNAL = {"selection_scored"}

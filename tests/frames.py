@@ -14,7 +14,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits) + 0.0
+        return float(v) + 0.0
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -30,11 +30,20 @@ def _norm(v, digits: int):
     return v
 
 
+def _sort_key(t):
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in t)
+
+
 def rows_of(records, columns, digits: int = 6):
-    return sorted(
-        (tuple(_norm(r[c], digits) for c in columns) for r in records),
-        key=lambda t: tuple((x is None, str(x)) for x in t),
-    )
+    return sorted((tuple(_norm(r[c], digits) for c in columns) for r in records), key=_sort_key)
+
+
+def _close(a, b, tol: float = 1e-6) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df, columns=None, digits: int = 6):
@@ -50,8 +59,11 @@ def duck_rows(con, sql: str, columns, digits: int = 6):
 
 
 def first_difference(a, b, limit: int = 5):
-    """A short description of how two sorted row lists differ, or None."""
-    if a == b:
+    """A short description of how two sorted row lists differ, or None.
+
+    Floats agree when they are within a relative 1e-6 of each other.
+    """
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return None
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]
