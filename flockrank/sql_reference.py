@@ -56,6 +56,17 @@ REFERENCES = {
     "report_headline_counts": ("plans/report_headline_counts.sql", ("selection_scored",)),
     "ranked_summary_table": ("plans/ranked_summary_table.sql", ("selection_scored", "animal_kpis")),
     "cull_summary_table": ("plans/cull_summary_table.sql", ("selection_scored",)),
+    "cohort_percentiles": ("operators/cohort_percentiles.sql", ("animal_kpis",)),
+    "cohort_zscores": ("operators/cohort_zscores.sql", ("animal_kpis",)),
+    "metric_statistics": ("operators/metric_statistics.sql", ("animal_kpis",)),
+    "metrics_summary": ("operators/metrics_summary.sql", ("animal_kpis",)),
+    "cleaning_outlier_report": ("operators/cleaning_outlier_report.sql", ("current_animals",)),
+    "iqr_outlier_rows": ("operators/iqr_outlier_rows.sql", ("coerce_to_schema",)),
+    "sire_progeny_summary": ("operators/sire_progeny_summary.sql", ("category_and_composite_scores", "animal_kpis")),
+    "preset_filter_comparison": ("operators/preset_filter_comparison.sql", ("animal_kpis",)),
+    "row_contract_violations": ("operators/row_contract_violations.sql", ("coerce_to_schema",)),
+    "ingest_uploads": ("plans/ingest_uploads.sql", ("row_contract_violations",)),
+    "upload_quality_by_file": ("plans/upload_quality_by_file.sql", ("ingest_uploads",)),
 }
 # Building blocks that are not jobs of their own.
 INTERNAL = {"selection_scored"}
