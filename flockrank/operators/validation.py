@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flockrank.operators.coerce import PARSED_FIELDS, parse_fields
 from flockrank.schema import (
+    UPLOAD_FIELDS,
     OPTIONAL_FIELDS,
     REQUIRED_FIELDS,
     SEX_CODES,
@@ -190,25 +191,43 @@ def row_contract_violations(uploads: DataFrame, as_of: dt.date = DEFAULT_AS_OF)
     )
 
 
-def validation_summary(uploads: DataFrame, typed: DataFrame) -> DataFrame:
-    """One row: verdict and the counts behind it."""
-    findings = schema_findings(uploads.columns)
+def typed_with_flags(uploads: DataFrame) -> DataFrame:
+    """Typed fields under their own names plus the ``bad_*`` parse-failure flags."""
+    parsed = parse_fields(uploads.select("record_id", "file_id", *UPLOAD_FIELDS), failures=True)
+    typed = [F.col("record_id"), F.col("file_id")]
+    for f in UPLOAD_FIELDS:
+        v = F.col(f"p_{f}")
+        typed.append((F.coalesce(v, F.lit(0)) if f == "cull_flag" else v).alias(f))
+    return parsed.select(*typed, *[F.col(f"bad_{c}") for c in PARSED_FIELDS])
+
+
+def validation_summary(lines: DataFrame, upload_columns) -> DataFrame:
+    """One row: verdict and the counts behind it.
+
+    ``lines`` holds the typed fields and the ``bad_*`` flags of every line
+    (:func:`typed_with_flags`, or the lines an ingest wrote);
+    ``upload_columns`` are the columns of the upload table as received.
+    Line-level counts come from one aggregate; repeated tags need their own.
+    """
+    findings = schema_findings(upload_columns)
     missing_required = sum(1 for f in findings if f[1] == "issue")
     unexpected = sum(1 for f in findings if f[1] == "warning")
-    sex = invalid_sex_values(typed).agg(F.count(F.lit(1)).alias("invalid_sex_values"))
-    ranges = typed.agg(
-        sum(F.count_if(_outside(c, lo, hi)) for c, _, lo, hi in RANGE_RULES).alias("range_violations"),
+    invalid = F.col("sex").isNull() | ~F.col("sex").isin(*SEX_CODES)
+    counts = lines.agg(
         F.count(F.lit(1)).alias("total_rows"),
+        sum(F.count_if(_outside(c, lo, hi)) for c, _, lo, hi in RANGE_RULES).alias("range_violations"),
+        sum(F.count_if(F.col(f"bad_{c}")) for c in PARSED_FIELDS).alias("unparseable_values"),
+        (
+            F.count_distinct(F.when(invalid, F.col("sex")))
+            + F.coalesce(F.max(F.when(F.col("sex").isNull(), F.lit(1))), F.lit(0))
+        ).alias("invalid_sex_values"),
     )
-    dups = duplicate_animal_ids(typed).agg(F.coalesce(F.sum("extra"), F.lit(0)).alias("duplicate_ids"))
-    parse = parse_fields(uploads, failures=True).agg(
-        sum(F.count_if(F.col(f"bad_{c}")) for c in PARSED_FIELDS).alias("unparseable_values")
-    )
-    row = ranges.crossJoin(sex).crossJoin(dups).crossJoin(parse)
+    dups = duplicate_animal_ids(lines).agg(F.coalesce(F.sum("extra"), F.lit(0)).alias("duplicate_ids"))
+    row = counts.crossJoin(dups)
     return row.select(
         ((F.lit(missing_required) == 0) & (F.col("invalid_sex_values") == 0) & (F.col("range_violations") == 0)).alias("valid"),
         F.col("total_rows").cast("bigint"),
-        F.lit(len(uploads.columns)).alias("total_columns"),
+        F.lit(len(upload_columns)).alias("total_columns"),
         F.lit(missing_required).cast("bigint").alias("missing_required"),
         F.lit(unexpected).cast("bigint").alias("unexpected_columns"),
         F.col("invalid_sex_values").cast("bigint"),

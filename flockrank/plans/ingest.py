@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockrank.functions.hashing import row_hash
+from flockrank.operators.coerce import PARSED_FIELDS
 from flockrank.operators.validation import DEFAULT_AS_OF, validation_summary, violation_codes, with_parsed
 from flockrank.schema import RECORD_COLUMNS, UPLOAD_FIELDS
 from flockrank.sources.routing import file_suffix, reader_for
@@ -74,11 +75,12 @@ def write_ingest(spark: SparkSession, uploads: DataFrame, files: DataFrame, out:
     select = [F.col(c) for c in ("record_id", "file_id", "line_no", "source_file", "import_timestamp", "row_hash", "reasons")]
     select += [F.col(c).alias(f"raw_{c}") for c in UPLOAD_FIELDS]
     select += [col for name, col in zip(RECORD_COLUMNS, typed_columns()) if name not in ("record_id", "file_id")]
+    select += [F.col(f"bad_{c}") for c in PARSED_FIELDS]
     select.append(F.col("status"))
     paths = {"lines": f"{out}/lines", "summary": f"{out}/validation_summary"}
     classified.select(*select).write.partitionBy("status").parquet(paths["lines"])
-    typed_back = spark.read.parquet(f"{paths['lines']}").select(*RECORD_COLUMNS)
-    validation_summary(uploads, typed_back).write.parquet(paths["summary"])
+    # The summary is taken from the written lines, not by parsing again.
+    validation_summary(spark.read.parquet(paths["lines"]), uploads.columns).write.parquet(paths["summary"])
     return paths
 
 

@@ -486,7 +486,8 @@ def duplicate_animal_ids(spark, d):
 
 
 def validation_summary(spark, d):
-    return validation.validation_summary(_uploads(spark, d), _typed(spark, d))
+    uploads = _uploads(spark, d)
+    return validation.validation_summary(validation.typed_with_flags(uploads), uploads.columns)
 
 
 def validate_command(spark, d):

@@ -67,6 +67,11 @@ REFERENCES = {
     "row_contract_violations": ("operators/row_contract_violations.sql", ("coerce_to_schema",)),
     "ingest_uploads": ("plans/ingest_uploads.sql", ("row_contract_violations",)),
     "upload_quality_by_file": ("plans/upload_quality_by_file.sql", ("ingest_uploads",)),
+    "type_parse_failures": ("operators/type_parse_failures.sql", ("coerce_to_schema",)),
+    "validation_summary": (
+        "operators/validation_summary.sql",
+        ("invalid_sex_values", "range_rule_counts", "duplicate_animal_ids", "type_parse_failures"),
+    ),
 }
 # Building blocks that are not jobs of their own.
 INTERNAL = {"selection_scored"}
