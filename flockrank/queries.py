@@ -556,6 +556,14 @@ def upload_quality_by_file(spark, d):
     return quality_by_file(classified)
 
 
+def upload_quality_by_day(spark, d):
+    """Per UTC day of arrival: lines received, valid and quarantined (batch form of the stream counts)."""
+    from flockrank.plans.ingest import classify_lines
+    from flockrank.plans.reports import quality_by_day
+
+    return quality_by_day(classify_lines(_uploads(spark, d), read_upload_files(spark, d)))
+
+
 def declared_row_mismatch(spark, d):
     from flockrank.plans.reports import declared_row_mismatch as mismatch
 
