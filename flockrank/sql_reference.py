@@ -68,6 +68,7 @@ REFERENCES = {
     "ingest_uploads": ("plans/ingest_uploads.sql", ("row_contract_violations",)),
     "upload_quality_by_file": ("plans/upload_quality_by_file.sql", ("ingest_uploads",)),
     "type_parse_failures": ("operators/type_parse_failures.sql", ("coerce_to_schema",)),
+    "raw_selection_run": ("plans/raw_selection_run.sql", ("current_animals",)),
     "validation_summary": (
         "operators/validation_summary.sql",
         ("invalid_sex_values", "range_rule_counts", "duplicate_animal_ids", "type_parse_failures"),
