@@ -74,7 +74,8 @@ def _ranks_and_culls(scored: DataFrame, group_cols=(), with_reproduction: bool =
 
     The rank tables (one row per distinct score) and the cull thresholds
     (one row per group) are each derived from the scored rows and joined
-    back once, so the scored rows are read a fixed number of times.
+    back once; the scored rows come from the stored indicator table, so the
+    four readers each repeat only a narrow scan, filter and projection.
     """
     keys = list(group_cols)
     overall = score_ranks(scored, "composite_score", keys)

@@ -11,7 +11,7 @@ from flockrank.operators.cohorts import assign_cohorts
 from flockrank.operators.current import current_animals
 from flockrank.operators.kpis import add_kpis
 from flockrank.schema import RECORD_COLUMNS
-from flockrank.session import checkpoint_root
+from flockrank.session import run_folder
 
 KPI_COLUMNS = (
     "adg_100_200d", "adg_200_300d", "adg_birth_200d", "cfw", "micron_score",
@@ -23,14 +23,17 @@ KPI_COLUMNS = (
 ANIMAL_KPI_COLUMNS = RECORD_COLUMNS + ("contemporary_group",) + KPI_COLUMNS
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write the table to the checkpoint folder and continue from the files.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write the table under the checkpoint folder and continue from the files.
 
     Cuts the lineage so later stages, and recovery after a lost executor,
-    restart from stored files instead of recomputing the upstream shuffles.
+    restart from stored Parquet files instead of recomputing the upstream
+    shuffles. Parquet (rather than an RDD checkpoint) is written in one job
+    and gives the optimizer real sizes for its join choices.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def typed_lines(uploads: DataFrame) -> DataFrame:
