@@ -69,6 +69,14 @@ REFERENCES = {
     "upload_quality_by_file": ("plans/upload_quality_by_file.sql", ("ingest_uploads",)),
     "type_parse_failures": ("operators/type_parse_failures.sql", ("coerce_to_schema",)),
     "raw_selection_run": ("plans/raw_selection_run.sql", ("current_animals",)),
+    "fill_missing_defaults": ("operators/fill_missing_defaults.sql", ("current_animals",)),
+    "normalize_sex_and_group": ("operators/normalize_sex_and_group.sql", ("current_animals",)),
+    "clamp_and_null_negative": ("operators/clamp_and_null_negative.sql", ("current_animals",)),
+    "report_config_rows": ("operators/report_config_rows.sql", ()),
+    "standardized_category_scores": ("operators/standardized_category_scores.sql", ("cohort_percentiles",)),
+    "top_profile": ("operators/top_profile.sql", ("selection_scored",)),
+    "explanations": ("operators/explanations.sql", ("selection_scored",)),
+    "upload_quality_by_day": ("plans/upload_quality_by_day.sql", ("ingest_uploads",)),
     "validation_summary": (
         "operators/validation_summary.sql",
         ("invalid_sex_values", "range_rule_counts", "duplicate_animal_ids", "type_parse_failures"),
