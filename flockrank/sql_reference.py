@@ -77,6 +77,9 @@ REFERENCES = {
     "top_profile": ("operators/top_profile.sql", ("selection_scored",)),
     "explanations": ("operators/explanations.sql", ("selection_scored",)),
     "upload_quality_by_day": ("plans/upload_quality_by_day.sql", ("ingest_uploads",)),
+    "iqr_winsorize": ("operators/iqr_winsorize.sql", ("clamp_and_null_negative",)),
+    "score_histogram": ("operators/score_histogram.sql", ("selection_scored",)),
+    "trait_score_map": ("operators/trait_score_map.sql", ("selection_scored",)),
     "validation_summary": (
         "operators/validation_summary.sql",
         ("invalid_sex_values", "range_rule_counts", "duplicate_animal_ids", "type_parse_failures"),
