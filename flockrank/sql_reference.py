@@ -80,6 +80,7 @@ REFERENCES = {
     "iqr_winsorize": ("operators/iqr_winsorize.sql", ("clamp_and_null_negative",)),
     "score_histogram": ("operators/score_histogram.sql", ("selection_scored",)),
     "trait_score_map": ("operators/trait_score_map.sql", ("selection_scored",)),
+    "multi_preset_run": ("plans/multi_preset_run.sql", ("animal_kpis",)),
     "validation_summary": (
         "operators/validation_summary.sql",
         ("invalid_sex_values", "range_rule_counts", "duplicate_animal_ids", "type_parse_failures"),
