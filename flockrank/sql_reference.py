@@ -81,6 +81,8 @@ REFERENCES = {
     "score_histogram": ("operators/score_histogram.sql", ("selection_scored",)),
     "trait_score_map": ("operators/trait_score_map.sql", ("selection_scored",)),
     "multi_preset_run": ("plans/multi_preset_run.sql", ("animal_kpis",)),
+    "cohort_adjusted_selection": ("plans/cohort_adjusted_selection.sql", ("animal_kpis", "standardized_category_scores")),
+    "weighted_composite_general": ("operators/weighted_composite_general.sql", ("animal_kpis",)),
     "validation_summary": (
         "operators/validation_summary.sql",
         ("invalid_sex_values", "range_rule_counts", "duplicate_animal_ids", "type_parse_failures"),
