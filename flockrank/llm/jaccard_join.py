@@ -5,8 +5,9 @@ first fragment, thinner for longer documents, finds candidate pairs; the
 overlap of a pair is counted in each fragment by itself and summed.
 
 Only classes of equal n-gram sets take part, so copies cost nothing, and the
-join looks for what connects documents: once two of them are in one
-component, no further pair between them is formed.
+join looks for what connects documents: each set is first compared with the
+set it meets most often; after that only n-grams that occur in different
+components count, and only sets made up of such n-grams are compared further.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SHOWN = 64
 #: Two linked documents share at least this part of what they show there. For 48 n-grams, of
 #: which three quarters are shared on average, fewer are shared once in 10**11 pairs.
 SHOWN_SHARE = 0.25
+CLASS_MASK = 63
 FRAGMENTS = 4
 #: Keys up to this number are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -58,13 +60,13 @@ def shown(grams: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
     """What a set shows in the first fragment, once for each class of sizes it may have partners in.
 
     Class c takes the n-grams whose hash lies in the lowest 2**-c part of the
-    order. The class number goes into the n-gram, so that classes never meet.
+    order. Its number replaces their last six bits, so that classes never meet.
     """
     own = max(0, int(np.log2(max(len(grams), 1) / SHOWN)))
     classes = [own, own + 1] if len(grams) >= threshold * SHOWN * 2 ** (own + 1) else [own]
     for c in classes:
         part = grams[: np.searchsorted(grams, np.uint64((1 << (64 - c)) - 1), "right")]
-        yield (part ^ np.uint64(c)).view(np.int64)
+        yield np.unique((part & np.uint64(~CLASS_MASK & (2**64 - 1))) | np.uint64(c)).view(np.int64)
 
 
 def keyed_sets(docs: DataFrame, n: int, threshold: float) -> DataFrame:
@@ -76,84 +78,112 @@ def keyed_sets(docs: DataFrame, n: int, threshold: float) -> DataFrame:
             for grams in ngram_sets(batch.column("text"), n):
                 keys.append(set_key(grams))
                 sizes.append(len(grams))
-                parts.append([x for x in shown(grams, threshold)] if len(grams) else [])
+                parts.append(np.concatenate(list(shown(grams, threshold))) if len(grams) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(parts, pa.list_(pa.list_(pa.int64())))],
+                 pa.array(parts, pa.list_(pa.int64()))],
                 names=["doc_id", "text_key", "set", "size", "shown"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        keyed, f"doc_id {id_type}, text_key long, set long, size long, shown array<array<long>>"
+        keyed, f"doc_id {id_type}, text_key long, set long, size long, shown array<long>"
     )
 
 
-def rare_shared(sets: DataFrame) -> DataFrame:
-    """(gram, set) pairs through which linked sets meet.
+def sizes_by_class(keyed: DataFrame) -> DataFrame:
+    """(set, class, k): how many n-grams each set shows in each class."""
+    one = keyed.filter("set is not null").select("set", F.expr(f"transform(shown, x -> x & {CLASS_MASK})").alias("classes"))
+    each = one.select("set", "classes", F.explode(F.array_distinct("classes")).alias("class"))
+    return each.select("set", "class", F.size(F.filter("classes", lambda x: x == F.col("class"))).alias("k")).distinct()
 
-    Of what a set shows, n-grams of no other set lead nowhere, and the most
-    frequent ones can be left out as long as a partner must share one more.
-    A set with too few shared n-grams drops out altogether.
+
+def small(df: DataFrame) -> DataFrame:
+    """The table marked for broadcast if it has few rows, so that joins need not gather hot keys."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def meeting_points(rows: DataFrame, sizes: DataFrame, share: float, by: list[str]) -> DataFrame:
+    """The rows (gram, set, part) through which a set can reach sets of other parts.
+
+    ``sizes`` holds the number ``k`` of n-grams that a set has for each value of
+    ``by``. A linked set shares at least ``share`` of them. Sets with fewer
+    n-grams that occur in another part drop out. Of the others' n-grams the
+    most frequent are marked not ``rare``: as many as cannot be all that is shared.
     """
-    rows = sets.select("set", F.posexplode("shown").alias("class", "grams")).select(
-        "set", "class", F.size("grams").alias("k"), F.explode("grams").alias("gram")
+    spread = rows.groupBy("gram").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+    shared = rows.join(spread.filter("low <> high").select("gram", "n"), "gram").withColumn("class", F.col("gram").bitwiseAND(CLASS_MASK))
+    own = Window.partitionBy(*by)
+    needed = F.ceil(F.col("k") * share)
+    return (
+        shared.withColumn("common", F.count("*").over(own))
+        .withColumn("place", F.row_number().over(own.orderBy("n", "gram")))
+        .join(sizes, by)
+        .filter(F.col("common") >= needed)
+        .select("gram", "set", "part", "n", (F.col("place") <= F.col("common") - needed + 1).alias("rare"))
     )
-    frequent = rows.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = rows.join(frequent, "gram")
-    own = Window.partitionBy("set", "class")
-    last = F.col("k") - F.ceil(F.col("k") * SHOWN_SHARE) + 1
-    place = F.col("k") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "gram"))
-    return shared.withColumn("place", place).filter(F.col("place") <= last).select("gram", "set")
+
+
+def likeliest_partners(meeting: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every set b and the set a that comes first at most of its n-grams."""
+    first = meeting.groupBy("gram").agg(F.min("set").alias("a"))
+    pairs = meeting.join(first, "gram").filter("a <> set").groupBy("set", "a").agg(F.count("*").alias("n"))
+    best = pairs.groupBy("set").agg(F.max(F.struct("n", "a")).alias("best"))
+    return best.select(F.col("best.a").alias("a"), F.col("set").alias("b"))
 
 
 def fragment_table(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """(set, fragment, grams) of the wanted sets, read again from one text of each."""
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    texts = texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "text_key")
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(small(wanted), "text_key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.array([(i << 64) // FRAGMENTS for i in range(1, FRAGMENTS)], dtype=np.uint64)
         for batch in batches:
-            rows = [
-                (key, f, part.tobytes())
-                for key, grams in zip(batch.column("set").to_pylist(), ngram_sets(batch.column("text"), n), strict=True)
-                for f, part in enumerate(np.split(grams, np.searchsorted(grams, bounds)))
-                if len(part)
-            ]
-            for i in range(0, len(rows), 4096):
-                columns = zip(*rows[i : i + 4096], strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()), strict=True)],
-                    names=["set", "fragment", "grams"],
-                )
-
-    return texts.mapInArrow(cut, "set long, fragment int, grams binary").dropDuplicates(["set", "fragment"])
-
-
-def count_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size of the intersection of two sorted n-gram lists in every row."""
-    for batch in batches:
-        pairs = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)
-        common = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in pairs]
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(common, pa.int64())], names=["a", "b", "common"])
+            for at in range(0, len(batch), 512):
+                part = batch.slice(at, 512)
+                rows = [
+                    (key, f, grams)
+                    for key, whole in zip(part.column("set").to_pylist(), ngram_sets(part.column("text"), n), strict=True)
+                    for f, grams in enumerate(np.split(whole.view(np.int64), np.searchsorted(whole, bounds)))
+                    if len(grams)
+                ]
+                kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()))
+                columns = zip(*rows, strict=True) if rows else ([], [], [])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["set", "fragment", "grams"])
+
+    # Texts that repeat have equal rows here.
+    return texts.mapInArrow(cut, "set long, fragment int, grams array<long>").dropDuplicates(["set", "fragment"])
 
 
 def linked_pairs(pairs: DataFrame, fragments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose intersection is at least ``percent`` of their union."""
     x = fragments.select(F.col("set").alias("a"), "fragment", F.col("grams").alias("x"))
     y = fragments.select(F.col("set").alias("b"), "fragment", F.col("grams").alias("y"))
-    partial = pairs.join(x, "a").join(y, ["b", "fragment"]).select("a", "b", "x", "y").mapInArrow(count_overlaps, "a long, b long, common long")
+    partial = pairs.join(x, "a").join(y, ["b", "fragment"]).select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"))
     summed = partial.groupBy("a", "b").agg(F.sum("common").alias("common"))
-    both = F.col("size_a") + F.col("size_b") - F.col("common")
+    union = F.col("size_a") + F.col("size_b") - F.col("common")
     return (
         summed.join(sizes.toDF("a", "size_a"), "a")
         .join(sizes.toDF("b", "size_b"), "b")
-        .filter(100 * F.col("common") >= percent * both)
+        .filter(100 * F.col("common") >= percent * union)
         .select("a", "b")
     )
 
 
+def with_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """(gram, set, part) with the component of each set, or the set itself where it has no link."""
+    placed = rows.select("gram", "set").join(small(parts.withColumnRenamed("node", "set")), "set", "left")
+    return placed.select("gram", "set", F.coalesce("component", "set").alias("part"))
+
+
+def open_pairs(rows: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of similar size from different parts that meet at a rare n-gram."""
+    sized = rows.filter("rare").select("gram", "set", "part").join(sizes, "set").select("gram", "set", "part", "size")
+    a, b = sized.toDF("gram", "a", "part_a", "size_a"), sized.toDF("gram", "b", "part_b", "size_b")
+    alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return a.join(b, "gram").filter((F.col("part_a") != F.col("part_b")) & (F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     """Component of every document under links of similar n-gram sets.
 
@@ -165,35 +195,26 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     sets are compared by 64-bit hashes.
     """
     keyed = materialize(keyed_sets(docs, n, percent / 100), "sets")
-    sets = keyed.filter("set is not null").groupBy("set").agg(
-        F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("shown").alias("shown")
-    )
-    meeting = materialize(rare_shared(sets), "meeting")
+    sets = keyed.filter("set is not null").groupBy("set").agg(F.first("size").alias("size"), F.first("shown").alias("shown"))
     sizes = keyed.filter("set is not null").select("set", "size").distinct()
+    by_class = sizes_by_class(keyed)
+    rows = sets.select("set", F.explode("shown").alias("gram")).select("gram", "set", F.col("set").alias("part"))
+    meeting = materialize(meeting_points(rows, by_class, SHOWN_SHARE, ["set", "class"]), "meeting")
     wanted = keyed.join(meeting.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("text_key").alias("text_key"))
     fragments = materialize(fragment_table(docs, wanted, n), "fragments")
 
-    # Every set against the first one that it meets at an n-gram ...
-    first = meeting.groupBy("gram").agg(F.min("set").alias("a"))
-    stars = meeting.join(first, "gram").select("a", F.col("set").alias("b")).filter("a <> b").distinct()
-    links = materialize(linked_pairs(stars, fragments, sizes, percent), "pairs")
+    links = materialize(linked_pairs(likeliest_partners(meeting.filter("rare")), fragments, sizes, percent), "pairs")
     parts = connected_components(links)
-    # ... then all pairs that still lie in different components.
-    placed = materialize(
-        meeting.join(parts.withColumnRenamed("node", "set"), "set", "left").select("gram", "set", F.coalesce("component", "set").alias("part")),
-        "placed",
-    )
-    split = placed.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high").select("gram")
-    open_rows = placed.join(split, "gram", "left_semi").join(sizes, "set")
-    a, b = open_rows.toDF("a", "gram", "part_a", "size_a"), open_rows.toDF("b", "gram", "part_b", "size_b")
-    alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    rest = a.join(b, "gram").filter((F.col("part_a") != F.col("part_b")) & (F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
-    tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = linked_pairs(rest.join(tested, ["a", "b"], "left_anti"), fragments, sizes, percent)
+    # Sets that still share enough with other components, first by what they show, then by all they have.
+    left = meeting_points(with_parts(meeting, parts), by_class, SHOWN_SHARE, ["set", "class"]).select("set").distinct()
+    whole = fragments.join(left, "set", "left_semi").select("set", F.explode("grams").alias("gram"))
+    every = sizes.select("set", F.col("size").alias("k"))
+    still = materialize(meeting_points(with_parts(whole, parts), every, percent / 100, ["set"]), "open")
+    more = linked_pairs(open_pairs(still, sizes, percent), fragments, sizes, percent)
     parts = materialize(connected_components(materialize(links.union(more), "pairs")), "parts")
 
-    named = keyed.join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("part", F.coalesce("component", "set"))
-    lowest = named.filter("part is not null").groupBy("part").agg(F.min("doc_id").alias("lowest"))
-    return named.join(lowest, "part", "left").select(
+    named = keyed.join(small(parts.withColumnRenamed("node", "set")), "set", "left").withColumn("part", F.coalesce("component", "set"))
+    lowest = materialize(named.filter("part is not null").groupBy("part").agg(F.min("doc_id").alias("lowest")), "lowest")
+    return named.join(small(lowest), "part", "left").select(
         "doc_id", "text_key", F.col("size").alias("n_shingles"), F.when(F.col("part").isNull(), F.col("doc_id")).otherwise(F.col("lowest")).alias("component_id")
     )

@@ -5,10 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockrank.llm.chunk_dedup import remove_repeated_chunks
+from flockrank.llm.cotraining import quality_scores
+from flockrank.llm.decontamination import benchmark_matches
 from flockrank.llm.hilbert_sharding import hilbert_shards
 from flockrank.llm.jaccard_join import near_duplicates
+from flockrank.llm.masked_lm import pseudo_likelihood
 from flockrank.llm.perplexity import quality_rules
 from flockrank.llm.source_mixing import mix_sources
+from flockrank.llm.url_templates import url_verdicts
+
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +54,34 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     """Component of every document under links of similar shingle sets."""
     return near_duplicates(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the benchmark regions found in it."""
+    matches = benchmark_matches(table(spark, folder, "benchmark"))
+    found = table(spark, folder, "documents").select("doc_id", matches.alias("matches"))
+    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule and verdict of every page's url."""
+    pages = url_verdicts(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return pages.select("page_id", "host", "path", "rule", "verdict")
+
+
+def chunk_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once repeated chunks are removed."""
+    cleaned = remove_repeated_chunks(table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def masked_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document."""
+    return pseudo_likelihood(table(spark, folder, "documents").select("doc_id", "lang", "text")).drop("text")
+
+
+def cotrained_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of every document to be good: of high quality and not toxic."""
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    labels = table(spark, folder, "labels").select("doc_id", good.cast("int").alias("label"))
+    return quality_scores(table(spark, folder, "documents"), labels).select("doc_id", "text_score", "page_score", "score", "kept")
