@@ -120,15 +120,21 @@ def meeting_points(rows: DataFrame, sizes: DataFrame, share: float, by: list[str
         .withColumn("place", F.row_number().over(own.orderBy("n", "gram")))
         .join(sizes, by)
         .filter(F.col("common") >= needed)
-        .select("gram", "set", "part", "n", (F.col("place") <= F.col("common") - needed + 1).alias("rare"))
+        .select("gram", "set", "part", "n", "common", "place", (F.col("place") <= F.col("common") - needed + 1).alias("rare"))
     )
 
 
 def likeliest_partners(meeting: DataFrame) -> DataFrame:
-    """Pairs (a, b) of every set b and the set a that comes first at most of its n-grams."""
-    first = meeting.groupBy("gram").agg(F.min("set").alias("a"))
-    pairs = meeting.join(first, "gram").filter("a <> set").groupBy("set", "a").agg(F.count("*").alias("n"))
-    best = pairs.groupBy("set").agg(F.max(F.struct("n", "a")).alias("best"))
+    """Pairs (a, b) of every set b and the set a that leads most of its n-grams.
+
+    The leader of an n-gram is the set whose n-grams are the most frequent in
+    sum: in a family of edited copies that is the text closest to all of them.
+    Rare n-grams count more, as copies of an edited copy share its edits.
+    """
+    weights = meeting.groupBy("set").agg(F.sum("n").alias("weight"))
+    leaders = meeting.join(weights, "set").groupBy("gram").agg(F.max(F.struct("weight", "set")).alias("leader"))
+    pairs = meeting.join(leaders.select("gram", F.col("leader.set").alias("a")), "gram").filter("a <> set")
+    best = pairs.groupBy("set", "a").agg(F.sum(1 / F.col("n")).alias("n")).groupBy("set").agg(F.max(F.struct("n", "a")).alias("best"))
     return best.select(F.col("best.a").alias("a"), F.col("set").alias("b"))
 
 
@@ -177,10 +183,17 @@ def with_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def open_pairs(rows: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of similar size from different parts that meet at a rare n-gram."""
-    sized = rows.filter("rare").select("gram", "set", "part").join(sizes, "set").select("gram", "set", "part", "size")
-    a, b = sized.toDF("gram", "a", "part_a", "size_a"), sized.toDF("gram", "b", "part_b", "size_b")
-    alike = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    """Pairs (a, b) from different parts that meet at a rare n-gram and may be similar enough.
+
+    From the first n-gram that two sets have in common on, each still has so many
+    that occur in other parts; the pair is formed only where these suffice. Sets
+    with too much of their own never pair, and others at few n-grams.
+    """
+    columns = ["gram", "set", "part", "after", "size"]
+    sized = rows.filter("rare").withColumn("after", F.col("common") - F.col("place") + 1).select(*columns[:-1]).join(sizes, "set").select(*columns)
+    a, b = sized.toDF("gram", "a", "part_a", "after_a", "size_a"), sized.toDF("gram", "b", "part_b", "after_b", "size_b")
+    most = F.least("after_a", "after_b")
+    alike = 100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)
     return a.join(b, "gram").filter((F.col("part_a") != F.col("part_b")) & (F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
 
 
@@ -203,7 +216,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     wanted = keyed.join(meeting.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("text_key").alias("text_key"))
     fragments = materialize(fragment_table(docs, wanted, n), "fragments")
 
-    links = materialize(linked_pairs(likeliest_partners(meeting.filter("rare")), fragments, sizes, percent), "pairs")
+    links = materialize(linked_pairs(likeliest_partners(meeting), fragments, sizes, percent), "pairs")
     parts = connected_components(links)
     # Sets that still share enough with other components, first by what they show, then by all they have.
     left = meeting_points(with_parts(meeting, parts), by_class, SHOWN_SHARE, ["set", "class"]).select("set").distinct()

@@ -13,6 +13,7 @@ from flockrank.llm.jaccard_join import near_duplicates
 from flockrank.llm.masked_lm import pseudo_likelihood
 from flockrank.llm.perplexity import quality_rules
 from flockrank.llm.source_mixing import mix_sources
+from flockrank.llm.suffix_dedup import remove_repeated_strings
 from flockrank.llm.url_templates import url_verdicts
 
 URL_RULES = {
@@ -85,3 +86,8 @@ def cotrained_quality(spark: SparkSession, folder: str) -> DataFrame:
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     labels = table(spark, folder, "labels").select("doc_id", good.cast("int").alias("label"))
     return quality_scores(table(spark, folder, "documents"), labels).select("doc_id", "text_score", "page_score", "score", "kept")
+
+
+def suffix_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier."""
+    return remove_repeated_strings(table(spark, folder, "documents"))
