@@ -27,7 +27,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below n; kept for the next call."""
     have = _POWERS.get(int(base))
     if have is None or len(have) < n:
-        steps = np.full(max(n, 1 << 20), base, dtype=np.uint64)
+        steps = np.full(max(n, 1 << 19), base, dtype=np.uint64)
         steps[0] = 1
         have = _POWERS[int(base)] = np.multiply.accumulate(steps)
     return have[:n]
@@ -40,7 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_runs(column: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_runs(column: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows holding up to ``max_bytes`` of text.
 
     Yields (first row, bytes, offsets): text ``i`` of the run is
