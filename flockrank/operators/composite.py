@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from flockrank.operators.presets import MAX_BROADCAST_PRESETS, checked_broadcast
+from flockrank.operators.presets import checked_broadcast
+
+
+def _summed_weight(trait: str | None = None) -> Column:
+    """Sum of a preset's weights (null as 0), of one trait or of all."""
+    listed = F.col("trait_weights")
+    if trait is not None:
+        listed = F.filter("trait_weights", lambda x: x["trait"] == trait)
+    weights = F.transform(listed, lambda x: F.coalesce(x["weight"].cast("double"), F.lit(0.0)))
+    return F.coalesce(F.aggregate(weights, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
 
 
 def trait_weighted_composite(kpis: DataFrame, presets: DataFrame) -> DataFrame:
@@ -13,29 +23,14 @@ def trait_weighted_composite(kpis: DataFrame, presets: DataFrame) -> DataFrame:
 
     W is the sum of all of a preset's trait weights (null as 0); an animal's
     composite is the sum over listed traits with a value of value * weight /
-    W, 0 when W is 0 or the list is empty. Trait names that are not columns
-    of the animal table count as null. The trait lists are short, so they are
-    folded on the driver into one weight per (preset, trait) and the preset
-    table is broadcast; each animal row meets every preset in the scan stage.
+    W, 0 when W is 0 or the list is empty. Trait names that are not numeric
+    columns of the animal table count as null. Each preset row carries one
+    weight per column, so every animal row meets every preset in one stage.
     """
-    columns = set(kpis.columns)
-    rows = presets.select("preset_name", "trait_weights").limit(MAX_BROADCAST_PRESETS + 1).collect()
-    if len(rows) > MAX_BROADCAST_PRESETS:
-        raise ValueError(f"more than {MAX_BROADCAST_PRESETS} presets; score them in smaller sets")
-    traits = sorted({tw["trait"] for r in rows for tw in (r["trait_weights"] or []) if tw["trait"] in columns})
-    weight_rows = []
-    for r in rows:
-        tws = r["trait_weights"] or []
-        total = sum(float(tw["weight"] or 0.0) for tw in tws)
-        per_trait = {}
-        for tw in tws:
-            if tw["trait"] in columns:
-                per_trait[tw["trait"]] = per_trait.get(tw["trait"], 0.0) + float(tw["weight"] or 0.0)
-        weight_rows.append(
-            (r["preset_name"], float(total), *[float(per_trait.get(t, 0.0)) for t in traits])
-        )
-    schema = "preset_name string, _w_total double" + "".join(f", `w_{t}` double" for t in traits)
-    weights = kpis.sparkSession.createDataFrame(weight_rows, schema)
+    traits = [f.name for f in kpis.schema if isinstance(f.dataType, (T.NumericType, T.BooleanType))]
+    weights = presets.select(
+        "preset_name", _summed_weight().alias("_w_total"), *[_summed_weight(t).alias(f"w_{t}") for t in traits]
+    )
     paired = kpis.select("animal_id", *traits).crossJoin(checked_broadcast(weights))
     total = F.lit(0.0)
     for t in traits:

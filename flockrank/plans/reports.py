@@ -113,8 +113,8 @@ def rank_breaks(ranked: DataFrame) -> DataFrame:
     Rows are first reduced to one row per rank (its lowest and highest
     score and the scores of its first and last tag), which collapses ties
     map-side. Consecutive ranks are then compared inside fixed bands of
-    ranks, and the last rank of a band against the first of the next, so no
-    task sees more than one band of distinct ranks.
+    ranks, and the last rank of a band against the first of the next band that
+    has any; that step sees one row per band.
     """
     per_rank = ranked.groupBy("rank").agg(
         F.min("composite_score").alias("_min"),
@@ -133,8 +133,9 @@ def rank_breaks(ranked: DataFrame) -> DataFrame:
     edges = banded.groupBy("_band").agg(
         F.min_by("_first", "rank").alias("_first_of_band"), F.max_by("_last", "rank").alias("_last_of_band")
     )
-    prev = edges.select((F.col("_band") + 1).alias("_band"), F.col("_last_of_band").alias("_prev_band_last"))
-    across = edges.join(prev, "_band").agg(F.count_if(F.col("_prev_band_last") < F.col("_first_of_band")).alias("n"))
+    # Ties leave gaps in the ranks, so the band before may be any number of bands away.
+    before = F.lag("_last_of_band").over(Window.orderBy("_band"))
+    across = edges.withColumn("_before", before).agg(F.count_if(F.col("_before") < F.col("_first_of_band")).alias("n"))
     return inside.unionByName(within).unionByName(across).agg(F.sum("n").cast("bigint").alias("rank_breaks"))
 
 
