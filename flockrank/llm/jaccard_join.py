@@ -207,8 +207,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     no links; null ids count only where a component has no other. N-grams and
     sets are compared by 64-bit hashes.
     """
-    keyed = materialize(keyed_sets(docs, n, percent / 100), "sets")
-    sets = keyed.filter("set is not null").groupBy("set").agg(F.first("size").alias("size"), F.first("shown").alias("shown"))
+    keyed = materialize(keyed_sets(docs, n, percent / 100).withColumn("row", F.monotonically_increasing_id()), "sets")
+    # One row of each set, found without moving what the sets show.
+    sets = keyed.join(small(keyed.filter("set is not null").groupBy("set").agg(F.min("row").alias("row")).select("row")), "row", "left_semi")
     sizes = keyed.filter("set is not null").select("set", "size").distinct()
     by_class = sizes_by_class(keyed)
     rows = sets.select("set", F.explode("shown").alias("gram")).select("gram", "set", F.col("set").alias("part"))
