@@ -80,7 +80,7 @@ class WindowIndex:
         return cls(
             np.array([x for x, _ in windows], dtype=np.int64), texts, np.array([len(x) for _, x in windows], dtype=np.int64),
             grams, np.append(first, len(all_grams)), window[order], offset[order], present,
-        )
+        )
 
 
 def windows_of(item: int, text: str) -> list[tuple[int, bytes]]:

@@ -83,7 +83,7 @@ def fresh_parameters() -> Parameters:
     return {
         "embed": normal(len(PLACES), VOCABULARY + 1, HIDDEN), "group": normal(HIDDEN, GROUP), "group_bias": np.zeros(GROUP, np.float32),
         "member": normal(HIDDEN, GROUP), "member_bias": np.zeros((GROUP, GROUP), np.float32),
-    }
+    }
 
 
 def log_softmax(x: np.ndarray) -> np.ndarray:
@@ -120,7 +120,7 @@ def train_step(p: Parameters, squares: Parameters, around: np.ndarray, tokens: n
     steps = {
         "embed": embed, "group": hidden.T @ d_group, "group_bias": d_group.sum(axis=0),
         "member": hidden.T @ d_member, "member_bias": one_hot.T @ d_member,
-    }
+    }
     for name, step in steps.items():
         squares[name] += step * step
         p[name] -= (RATE * step / (np.sqrt(squares[name]) + 1e-8)).astype(np.float32)
