@@ -1,10 +1,14 @@
 """Remove every byte covered by a 100-byte string that starts earlier in the corpus.
 
 Strings are compared by the names of suffixes in a difference cover modulo 3:
-suffixes at places that leave 1 or 2 get names from their first three bytes,
-then from triples of names, sorted, so that a name stands for 9, 27 and 81
-bytes. Any two places reach sampled ones after at most two bytes, so what
-remains is merged in by those bytes and the name that follows.
+suffixes at places that leave 1 or 2 get names from their first 24 bytes, then
+from triples of names, sorted, so that a name stands for 72 bytes. Any two places
+reach sampled ones after at most two bytes, so what remains is merged in by those
+bytes and the name that follows.
+
+Only stretches that can repeat are named. The 37 bytes with the lowest hash inside
+a string are its anchor: equal strings have equal anchors, so a string whose anchor
+occurs once in the corpus occurs once itself.
 """
 
 from __future__ import annotations
@@ -19,64 +23,122 @@ from pyspark.sql import functions as F
 
 from flockrank.llm.chunk_dedup import without_spans
 from flockrank.llm.order import with_positions
-from flockrank.llm.words import text_runs
+from flockrank.llm.words import span_hashes, text_runs
 from flockrank.plans.stages import materialize
 
 LENGTH = 100
+CHOICES = 64  # anchors that a string chooses from
+ANCHOR = LENGTH + 1 - CHOICES
+SUFFIXES = "id long, row_key long, stretch long, stop long, place long, a long, b long, c long, edge long"
+
+
+def lowest_places(values: np.ndarray) -> np.ndarray:
+    """Place of the first lowest value among every CHOICES values in a row."""
+    at = np.arange(len(values))
+    step = 1
+    while step < CHOICES:
+        left, right = at[:-step], at[step:]
+        at = np.where(values[left] <= values[right], left, right)
+        step *= 2
+    return at
+
+
+def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(anchor, row_key, start, length): the strings that start in ``length`` places from ``start`` share this anchor."""
+    for batch in batches:
+        keys = batch.column("row_key").to_numpy()
+        for row, text, offsets in text_runs(batch.column("text")):
+            if len(text) < LENGTH:
+                continue
+            begin = np.arange(len(text) + 1 - ANCHOR)
+            hashes = span_hashes(text, begin, begin + ANCHOR)
+            lowest = lowest_places(hashes)
+            of = np.searchsorted(offsets, np.arange(len(lowest)), "right") - 1
+            inside = np.flatnonzero(np.arange(len(lowest)) + LENGTH <= offsets[of + 1])
+            if not len(inside):
+                continue
+            of, lowest = of[inside], lowest[inside]
+            first = np.flatnonzero(np.append(True, (np.diff(lowest) != 0) | (np.diff(of) != 0)))
+            of = of[first]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(hashes[lowest[first]].view(np.int64)),
+                    pa.array(keys[row + of]),
+                    pa.array(inside[first] - offsets[of]),
+                    pa.array(np.diff(np.append(first, len(inside)))),
+                ],
+                names=["anchor", "row_key", "start", "length"],
+            )
 
 
 def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, row_key, place, name, edge) of every sampled suffix that has three bytes.
+    """Sampled suffixes of the stretches that may repeat, with their first 24 bytes as three numbers.
 
     ``edge`` holds the bytes 2 and 1 before it and 96, 97 and 99 after it, 0 where there are none.
     """
     for batch in batches:
         ids, keys = (batch.column(x).to_numpy() for x in ("id", "row_key"))
+        spans = batch.column("spans")
         for row, text, offsets in text_runs(batch.column("text"), 1 << 18):
             for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True), row):
-                if b - a < LENGTH:
-                    continue
+                size = int(b - a)
                 own = np.concatenate([np.zeros(2, np.int64), text[a:b], np.zeros(LENGTH, np.int64)])
-                place = np.flatnonzero(np.arange(b - a - 2) % 3)
-                at = place + 2
-                name = own[at] << 16 | own[at + 1] << 8 | own[at + 2]
-                edge = np.zeros(len(at), np.int64)
+                change = np.zeros(size + 1, np.int64)
+                listed = spans[i].values
+                starts, lengths = (listed.field(x).to_numpy() for x in ("start", "length"))
+                np.add.at(change, starts, 1)
+                np.add.at(change, starts + lengths + LENGTH - 1, -1)
+                inside = np.cumsum(change) > 0
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], inside])))
+                begin, stop = edges[::2], edges[1::2]
+                place = np.flatnonzero(inside[:-1] & (np.arange(size) % 3 > 0))
+                of = np.searchsorted(begin, place, "right") - 1
+                known = place + 24 <= stop[of]
+                place, of = place[known], of[known]
+                eight = own
+                for width in (1, 2, 4):
+                    eight = eight[:-width] << 8 * width | eight[width:]
+                edge = np.zeros(len(place), np.int64)
                 for shift in (-2, -1, 96, 97, 99):
-                    edge = edge << 8 | own[at + shift]
+                    edge = edge << 8 | own[place + 2 + shift]
+                constant = [np.full(len(place), x) for x in (ids[i], keys[i])]
+                triple = [eight[place + 2 + x] for x in (0, 8, 16)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), x)) for x in (ids[i], keys[i])] + [pa.array(x) for x in (place, name, edge)],
-                    names=["id", "row_key", "place", "name", "edge"],
+                    [pa.array(x) for x in (*constant, begin[of], stop[of], place, *triple, edge)],
+                    names=["id", "row_key", "stretch", "stop", "place", "a", "b", "c", "edge"],
                 )
 
 
-def longer_names(suffixes: DataFrame, step: int) -> DataFrame:
-    """Name every suffix by the place of its triple of names in their sorted order."""
-    along = Window.partitionBy("row_key", F.col("place") % 3).orderBy("place")
-    triples = suffixes.withColumns({"b": F.lead("name", step).over(along), "c": F.lead("name", 2 * step).over(along)})
-    triples = materialize(triples.withColumnRenamed("name", "a").filter("c is not null"), "triples")
+def along() -> Window:
+    """Sampled suffixes three bytes apart, in each stretch."""
+    return Window.partitionBy("row_key", "stretch", F.col("place") % 3).orderBy("place")
+
+
+def named(triples: DataFrame) -> DataFrame:
+    """Name every suffix by the place of its triple (a, b, c) in their sorted order."""
+    triples = materialize(triples, "triples")
     names = with_positions(triples.select("a", "b", "c").distinct(), [F.col("a"), F.col("b"), F.col("c")], "name", "_names")
     return triples.join(names.drop("_names"), ["a", "b", "c"]).drop("a", "b", "c")
 
 
 def repeated_strings(suffixes: DataFrame) -> DataFrame:
     """(row_key, place) of the 100-byte strings that also start earlier."""
-    along = Window.partitionBy("row_key", F.col("place") % 3).orderBy("place")
-    named = suffixes.withColumns({"after15": F.lead("name", 5).over(along), "after18": F.lead("name", 6).over(along)})
+    after = suffixes.withColumns({"after24": F.lead("name", 8).over(along()), "after27": F.lead("name", 9).over(along())})
     byte = lambda k: F.shiftright("edge", 8 * k).bitwiseAND(255)
     # The same string is named from itself, from its second byte or from its third; two places share one of these.
     form = lambda number, back, around, after: F.struct(
         F.lit(number).alias("form"), (F.col("place") - back).alias("start"), around.cast("long").alias("bytes"), F.col(after).alias("next")
     )
     before = F.shiftright("edge", 24) * 65536 + F.shiftright("edge", 8).bitwiseAND(65535)
-    forms = F.explode(F.array(form(0, 0, byte(0), "after18"), form(1, 1, byte(3), "after18"), form(2, 2, before, "after15")))
-    listed = named.select("id", "row_key", "size", "name", forms.alias("f")).select("id", "row_key", "size", "name", "f.*")
-    listed = materialize(listed.filter(f"next is not null and start >= 0 and start + {LENGTH} <= size"), "strings")
+    forms = F.explode(F.array(form(0, 0, byte(0), "after27"), form(1, 1, byte(3), "after27"), form(2, 2, before, "after24")))
+    listed = after.select("id", "row_key", "stretch", "stop", "name", forms.alias("f")).select("id", "row_key", "stretch", "stop", "name", "f.*")
+    listed = listed.filter(f"next is not null and start >= stretch and start + {LENGTH} <= stop").drop("stretch", "stop")
+    listed = materialize(listed, "strings")
     key = ["form", "name", "next", "bytes"]
-    first_id = listed.groupBy(*key).agg(F.count("*").alias("n"), F.min("id").alias("first_id")).filter("n > 1").drop("n")
-    common = materialize(listed.join(first_id, key), "common")
-    first = common.filter("id = first_id").groupBy(*key).agg(F.min("start").alias("first_start"))
-    later = common.join(first, key).filter("id > first_id or start > first_start")
-    return later.select("row_key", F.col("start").alias("place")).distinct()
+    # Null ids have the lowest number, so the first of (id, start) is the earliest place.
+    first = listed.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first")).filter("n > 1")
+    later = listed.join(first.select(*key, "first.id", "first.start").toDF(*key, "first_id", "first_start"), key)
+    return later.filter("id > first_id or start > first_start").select("row_key", F.col("start").alias("place")).distinct()
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -87,17 +149,26 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     and rows that repeat an id count as the same document. Texts are UTF-8
     bytes, a null text is empty, and matches never cross documents.
     """
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id")
-    # Equal rows have equal strings at equal places, so one of them stands for all.
-    texts = keyed.select(rank, "row_key", "text").dropDuplicates(["row_key"])
-    suffixes = texts.mapInArrow(list_suffixes, "id long, row_key long, place long, name long, edge long")
-    for step in (1, 3, 9):
-        suffixes = longer_names(suffixes, step)
-    sizes = keyed.select("row_key", F.octet_length("text").alias("size")).distinct()
-    places = repeated_strings(suffixes.join(sizes, "row_key"))
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    keyed = docs.select("doc_id", "text", rank.alias("id"), F.xxhash64("text").alias("text_key"))
+    keyed = keyed.withColumn("row_key", F.xxhash64("id", "text_key"))
+    # Of equal texts the first stands for all: the others go as a whole.
+    long = keyed.filter(F.octet_length("text") >= LENGTH)
+    texts = materialize(long.groupBy("text_key").agg(F.min("id").alias("id"), F.first("text").alias("text")), "texts")
+    texts = texts.withColumn("row_key", F.xxhash64("id", "text_key"))
+    sizes = long.select("id", "text_key", "row_key", F.octet_length("text").cast("long").alias("length")).distinct()
+    copies = sizes.join(texts.select("text_key", F.col("id").alias("first_id")), "text_key").filter("id > first_id")
+
+    anchors = texts.select("row_key", "text").mapInArrow(list_anchors, "anchor long, row_key long, start long, length long")
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    stretches = anchors.join(shared, "anchor").groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    suffixes = named(texts.select("id", "row_key", "text").join(stretches, "row_key").mapInArrow(list_suffixes, SUFFIXES))
+    triples = suffixes.withColumns({"b": F.lead("name", 8).over(along()), "c": F.lead("name", 16).over(along())})
+    places = repeated_strings(named(triples.withColumnRenamed("name", "a").filter("c is not null")))
+
     run = F.col("place") - F.row_number().over(Window.partitionBy("row_key").orderBy("place"))
     runs = places.withColumn("run", run).groupBy("row_key", "run").agg(F.min("place").alias("start"), (F.max("place") - F.min("place") + LENGTH).alias("length"))
+    runs = runs.drop("run").unionByName(copies.select("row_key", F.lit(0).cast("long").alias("start"), "length"))
     spans = runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
     @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string>")
