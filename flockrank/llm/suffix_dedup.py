@@ -6,9 +6,11 @@ from triples of names, sorted, so that a name stands for 72 bytes. Any two place
 reach sampled ones after at most two bytes, so what remains is merged in by those
 bytes and the name that follows.
 
-Only stretches that can repeat are named. The 37 bytes with the lowest hash inside
-a string are its anchor: equal strings have equal anchors, so a string whose anchor
-occurs once in the corpus occurs once itself.
+Only stretches that can repeat in part are named. The 37 bytes with the lowest hash
+inside a string are its anchor, and equal strings have equal anchors. The strings on
+one anchor form a run. If its anchor occurs once, none of them repeats; if the whole
+run occurs earlier, all of them do. Names decide about the others: the first of each
+kind of run, where one anchor has several kinds.
 """
 
 from __future__ import annotations
@@ -44,9 +46,12 @@ def lowest_places(values: np.ndarray) -> np.ndarray:
 
 
 def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, row_key, start, length): the strings that start in ``length`` places from ``start`` share this anchor."""
+    """(anchor, run, id, row_key, start, length): the strings that start in ``length`` places from ``start`` share an anchor.
+
+    ``run`` is the hash of all bytes that they cover.
+    """
     for batch in batches:
-        keys = batch.column("row_key").to_numpy()
+        ids, keys = (batch.column(x).to_numpy() for x in ("id", "row_key"))
         for row, text, offsets in text_runs(batch.column("text")):
             if len(text) < LENGTH:
                 continue
@@ -59,15 +64,17 @@ def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             of, lowest = of[inside], lowest[inside]
             first = np.flatnonzero(np.append(True, (np.diff(lowest) != 0) | (np.diff(of) != 0)))
-            of = of[first]
+            of, start, length = of[first], inside[first], np.diff(np.append(first, len(inside)))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(hashes[lowest[first]].view(np.int64)),
+                    pa.array(span_hashes(text, start, start + length + LENGTH - 1).view(np.int64)),
+                    pa.array(ids[row + of]),
                     pa.array(keys[row + of]),
-                    pa.array(inside[first] - offsets[of]),
-                    pa.array(np.diff(np.append(first, len(inside)))),
+                    pa.array(start - offsets[of]),
+                    pa.array(length),
                 ],
-                names=["anchor", "row_key", "start", "length"],
+                names=["anchor", "run", "id", "row_key", "start", "length"],
             )
 
 
@@ -159,16 +166,24 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     sizes = long.select("id", "text_key", "row_key", F.octet_length("text").cast("long").alias("length")).distinct()
     copies = sizes.join(texts.select("text_key", F.col("id").alias("first_id")), "text_key").filter("id > first_id")
 
-    anchors = texts.select("row_key", "text").mapInArrow(list_anchors, "anchor long, row_key long, start long, length long")
+    anchors = texts.select("id", "row_key", "text").mapInArrow(list_anchors, "anchor long, run long, id long, row_key long, start long, length long")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    stretches = anchors.join(shared, "anchor").groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    shared_runs = materialize(anchors.join(shared, "anchor"), "runs")
+    kinds = shared_runs.groupBy("anchor", "run").agg(F.min(F.struct("id", "start")).alias("first"))
+    several = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("several"))
+    kinds = kinds.join(several, "anchor").select("anchor", "run", "several", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
+    is_later = (F.col("id") > F.col("first_id")) | (F.col("start") > F.col("first_start"))
+    judged = shared_runs.join(kinds, ["anchor", "run"]).withColumn("later", is_later).filter("later or several")
+    judged = materialize(judged.select("row_key", "start", "length", "later"), "judged")
+    stretches = judged.filter("not later").groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     suffixes = named(texts.select("id", "row_key", "text").join(stretches, "row_key").mapInArrow(list_suffixes, SUFFIXES))
     triples = suffixes.withColumns({"b": F.lead("name", 8).over(along()), "c": F.lead("name", 16).over(along())})
     places = repeated_strings(named(triples.withColumnRenamed("name", "a").filter("c is not null")))
 
     run = F.col("place") - F.row_number().over(Window.partitionBy("row_key").orderBy("place"))
     runs = places.withColumn("run", run).groupBy("row_key", "run").agg(F.min("place").alias("start"), (F.max("place") - F.min("place") + LENGTH).alias("length"))
-    runs = runs.drop("run").unionByName(copies.select("row_key", F.lit(0).cast("long").alias("start"), "length"))
+    repeats = judged.filter("later").select("row_key", "start", (F.col("length") + LENGTH - 1).alias("length"))
+    runs = runs.drop("run").unionByName(repeats).unionByName(copies.select("row_key", F.lit(0).cast("long").alias("start"), "length"))
     spans = runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
     @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string>")
