@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockrank.functions.numeric import row_mean
+from flockrank.functions.text import strip_ws
 from flockrank.operators.quantiles import quantile_column, quantiles
 from flockrank.schema import METRICS
 
@@ -64,27 +65,39 @@ def age_in_days(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return df.select("animal_id", "birth_date", F.datediff(F.lit(as_of), F.col("birth_date")).alias("age_days"))
 
 
-def age_adjusted_weights(
-    df: DataFrame,
-    as_of: dt.date = DEFAULT_AS_OF,
-    weigh_ages: Sequence[int] = (200, 300),
-    target_ages: Sequence[int] = (200, 300),
-) -> DataFrame:
-    """200- and 300-day weights scaled to exact target ages.
+def daily_gain(start: Column, end: Column, days: Column) -> Column:
+    """Mean daily gain from one weight to another; null for a missing value and for 0 or fewer days."""
+    return F.when(days > 0, (end - start) / days)
 
-    A weight w taken at age a is projected along its mean daily gain from
-    birth: w + (w / a) * (target - a), that is w * target / a. The age at
-    weighing is the nominal age of the weighing when the records do not say
-    otherwise; a zero or unknown age gives null.
+
+def at_age(weight: Column, age: Column, target: int) -> Column:
+    """A weight taken at ``age`` days, scaled to the target age; null for an age of 0 or less."""
+    return F.when(age == target, weight).when(age > 0, weight * F.lit(target) / age)
+
+
+def age_adjusted_weights(animals: DataFrame, weighings: DataFrame, targets: Sequence[int] = (200, 300)) -> DataFrame:
+    """Each animal's weights nearest to the target ages, scaled to exactly these ages.
+
+    One row per animal with ``weight_{T}d``, ``age_{T}d`` and ``wt_{T}d_adj``
+    for every target age T. Of an animal's weighings the one with the age
+    nearest to T counts, then the older age, then the larger weighing_id. Weighings
+    with a missing tag, date or weight, a weight that is not above 0, or a date
+    up to the day of birth are left out; animals without any other have nulls.
     """
-    out = df.select("animal_id", "birth_date", "wt_200d", "wt_300d")
-    for col, age, target in zip(("wt_200d", "wt_300d"), weigh_ages, target_ages):
-        a = F.lit(float(age))
-        out = out.withColumn(
-            f"{col}_age_adjusted",
-            F.col(col) + F.try_divide(F.col(col), a) * (F.lit(float(target)) - a),
-        )
-    return out
+    usable = (F.col("weight_kg") > 0) & (F.col("weight_kg") < float("inf"))
+    readings = weighings.where(usable).select(
+        strip_ws(F.col("animal_id")).alias("animal_id"), "weighing_id", "weighed_on", "weight_kg"
+    )
+    age = F.datediff("weighed_on", "birth_date")
+    aged = readings.join(animals.select("animal_id", "birth_date"), "animal_id").withColumn("age", age).where("age > 0")
+    nearest = aged.groupBy("animal_id").agg(
+        *[F.max(F.struct(-F.abs(F.col("age") - t), "age", "weighing_id", "weight_kg")).alias(f"_{t}") for t in targets]
+    )
+    columns = []
+    for t in targets:
+        weight, taken = F.col(f"_{t}.weight_kg"), F.col(f"_{t}.age")
+        columns += [weight.alias(f"weight_{t}d"), taken.alias(f"age_{t}d"), at_age(weight, taken, t).alias(f"wt_{t}d_adj")]
+    return animals.select("animal_id").join(nearest, "animal_id", "left").select("animal_id", *columns)
 
 
 def metric_statistics(kpis: DataFrame, metrics: Sequence[str] = METRICS, approx: bool = False) -> DataFrame:

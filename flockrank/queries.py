@@ -19,6 +19,7 @@ from flockrank.operators import cohorts as cohort_ops
 from flockrank.operators import culling, filters, kpis as kpi_ops, presets as preset_ops
 from flockrank.operators import profile, ranking, scoring, standardize, validation
 from flockrank.plans import selection
+from flockrank.plans.contract import split_by_contract
 from flockrank.plans.stages import (
     animal_kpis as kpis_of,
     clean_from_uploads,
@@ -28,7 +29,7 @@ from flockrank.plans.stages import (
 )
 from flockrank.schema import CATEGORIES, WINSORIZED_FIELDS
 from flockrank.sources.routing import format_routing
-from flockrank.sources.tables import read_presets, read_upload_files, read_uploads
+from flockrank.sources.tables import read_presets, read_upload_files, read_uploads, read_weighings
 
 DEFAULT_PRESET = "balanced"
 AS_OF = dt.date(2026, 7, 1)
@@ -161,8 +162,9 @@ def animal_kpis(spark, d):
     return _kpis(spark, d)
 
 
-def age_adjusted_weights(spark, d, as_of: dt.date = AS_OF):
-    return kpi_ops.age_adjusted_weights(_kpis(spark, d), as_of)
+def age_adjusted_weights(spark, d):
+    animals = materialize(_current(spark, d).select("animal_id", "birth_date"))
+    return kpi_ops.age_adjusted_weights(animals, read_weighings(spark, d))
 
 
 def metric_statistics(spark, d):
@@ -462,7 +464,9 @@ def score_sanity_checks(spark, d, preset: str = DEFAULT_PRESET):
 
 # ---------------------------------------------------------------- validation and quality
 def row_contract_violations(spark, d, as_of: dt.date = AS_OF):
-    return validation.row_contract_violations(_uploads(spark, d), as_of)
+    """Rule codes of every line, read back from the valid and the quarantine table."""
+    valid, quarantine = split_by_contract(_uploads(spark, d), as_of)
+    return valid.unionByName(quarantine).select("record_id", F.col("tag").alias("animal_id"), "violations")
 
 
 def schema_column_check(spark, d):

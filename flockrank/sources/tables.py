@@ -1,4 +1,4 @@
-"""Readers of the three landing tables, one Parquet dataset each."""
+"""Readers of the landing tables, one Parquet dataset each."""
 
 from __future__ import annotations
 
@@ -34,6 +34,11 @@ def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "upload_files")
 
 
+def read_weighings(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated scale readings, one row each."""
+    return read_table(spark, folder, "weighings")
+
+
 def read_presets(spark: SparkSession, folder: str) -> DataFrame:
     """Named selection settings: thresholds, category weights, trait weights."""
     return read_table(spark, folder, "selection_presets")
