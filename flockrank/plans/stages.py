@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ KPI_COLUMNS = (
 )
 ANIMAL_KPI_COLUMNS = RECORD_COLUMNS + ("contemporary_group",) + KPI_COLUMNS
 
+#: Folder of every table that ``materialize`` wrote and that is still in use.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write the table under the checkpoint folder and continue from the files.
@@ -33,7 +38,17 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing reads them any more."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def typed_lines(uploads: DataFrame) -> DataFrame:
