@@ -9,8 +9,10 @@ bytes and the name that follows.
 Only stretches that can repeat in part are named. The 37 bytes with the lowest hash
 inside a string are its anchor, and equal strings have equal anchors. The strings on
 one anchor form a run. If its anchor occurs once, none of them repeats; if the whole
-run occurs earlier, all of them do. Names decide about the others: the first of each
-kind of run, where one anchor has several kinds.
+run occurs earlier, all of them do. Open are the others: the first of each kind of
+run, where one anchor has several kinds. They hold the first place of every string
+that they share, so they can be judged by themselves: once more by anchors of 85
+bytes, whose runs are shorter, and what is open then by names.
 """
 
 from __future__ import annotations
@@ -26,56 +28,83 @@ from pyspark.sql import functions as F
 from flockrank.llm.chunk_dedup import without_spans
 from flockrank.llm.order import with_positions
 from flockrank.llm.words import span_hashes, text_runs
-from flockrank.plans.stages import materialize
+from flockrank.plans.stages import discard, materialize
 
 LENGTH = 100
-CHOICES = 64  # anchors that a string chooses from
-ANCHOR = LENGTH + 1 - CHOICES
+CHOICES = (64, 16)  # places in a string that its anchor may take, in each pass
+ANCHORS = "anchor long, run long, id long, row_key long, start long, length long"
 SUFFIXES = "id long, row_key long, stretch long, stop long, place long, a long, b long, c long, edge long"
 
 
-def lowest_places(values: np.ndarray) -> np.ndarray:
-    """Place of the first lowest value among every CHOICES values in a row."""
+def lowest_places(values: np.ndarray, choices: int) -> np.ndarray:
+    """Place of the first lowest value among every ``choices`` (a power of two) values in a row."""
     at = np.arange(len(values))
     step = 1
-    while step < CHOICES:
+    while step < choices:
         left, right = at[:-step], at[step:]
         at = np.where(values[left] <= values[right], left, right)
         step *= 2
     return at
 
 
-def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def listed_places(spans: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
+    """The places of a run of texts that lie in the spans (start, length) of their text."""
+    of = np.repeat(offsets[:-1], spans.value_lengths().to_numpy())
+    starts, lengths = (spans.flatten().field(x).to_numpy() for x in ("start", "length"))
+    change = np.zeros(offsets[-1] + 1, np.int64)
+    np.add.at(change, of + starts, 1)
+    np.add.at(change, of + starts + lengths, -1)
+    return np.flatnonzero(np.cumsum(change) > 0)
+
+
+def anchor_runs(texts: DataFrame, choices: int) -> DataFrame:
     """(anchor, run, id, row_key, start, length): the strings that start in ``length`` places from ``start`` share an anchor.
 
-    ``run`` is the hash of all bytes that they cover.
+    ``run`` is the hash of all bytes that they cover. Only strings that start in ``spans`` are listed.
     """
-    for batch in batches:
-        ids, keys = (batch.column(x).to_numpy() for x in ("id", "row_key"))
-        for row, text, offsets in text_runs(batch.column("text")):
-            if len(text) < LENGTH:
-                continue
-            begin = np.arange(len(text) + 1 - ANCHOR)
-            hashes = span_hashes(text, begin, begin + ANCHOR)
-            lowest = lowest_places(hashes)
-            of = np.searchsorted(offsets, np.arange(len(lowest)), "right") - 1
-            inside = np.flatnonzero(np.arange(len(lowest)) + LENGTH <= offsets[of + 1])
-            if not len(inside):
-                continue
-            of, lowest = of[inside], lowest[inside]
-            first = np.flatnonzero(np.append(True, (np.diff(lowest) != 0) | (np.diff(of) != 0)))
-            of, start, length = of[first], inside[first], np.diff(np.append(first, len(inside)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(hashes[lowest[first]].view(np.int64)),
-                    pa.array(span_hashes(text, start, start + length + LENGTH - 1).view(np.int64)),
-                    pa.array(ids[row + of]),
-                    pa.array(keys[row + of]),
-                    pa.array(start - offsets[of]),
-                    pa.array(length),
-                ],
-                names=["anchor", "run", "id", "row_key", "start", "length"],
-            )
+    width = LENGTH + 1 - choices
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = (batch.column(x).to_numpy() for x in ("id", "row_key"))
+            for row, text, offsets in text_runs(batch.column("text")):
+                places = listed_places(batch.column("spans").slice(row, len(offsets) - 1), offsets)
+                if not len(places):
+                    continue
+                begin = np.arange(len(text) + 1 - width)
+                hashes = span_hashes(text, begin, begin + width)
+                lowest = lowest_places(hashes, choices)[places]
+                of = np.searchsorted(offsets, places, "right") - 1
+                breaks = (np.diff(lowest) != 0) | (np.diff(of) != 0) | (np.diff(places) != 1)
+                first = np.flatnonzero(np.append(True, breaks))
+                of, start, length = of[first], places[first], np.diff(np.append(first, len(places)))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(hashes[lowest[first]].view(np.int64)),
+                        pa.array(span_hashes(text, start, start + length + LENGTH - 1).view(np.int64)),
+                        pa.array(ids[row + of]),
+                        pa.array(keys[row + of]),
+                        pa.array(start - offsets[of]),
+                        pa.array(length),
+                    ],
+                    names=["anchor", "run", "id", "row_key", "start", "length"],
+                )
+
+    return texts.select("id", "row_key", "text", "spans").mapInArrow(listed, ANCHORS)
+
+
+def judged_runs(anchors: DataFrame) -> DataFrame:
+    """(row_key, start, length, later) of the runs that occur earlier as a whole, and of the open ones."""
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    runs = materialize(anchors.join(shared, "anchor"), "runs")
+    kinds = runs.groupBy("anchor", "run").agg(F.min(F.struct("id", "start")).alias("first"))
+    several = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("several"))
+    kinds = kinds.join(several, "anchor").select("anchor", "run", "several", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
+    is_later = (F.col("id") > F.col("first_id")) | (F.col("start") > F.col("first_start"))
+    judged = runs.join(kinds, ["anchor", "run"]).withColumn("later", is_later).filter("later or several")
+    stored = materialize(judged.select("row_key", "start", "length", "later"), "judged")
+    discard(runs)
+    return stored
 
 
 def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,24 +195,21 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     sizes = long.select("id", "text_key", "row_key", F.octet_length("text").cast("long").alias("length")).distinct()
     copies = sizes.join(texts.select("text_key", F.col("id").alias("first_id")), "text_key").filter("id > first_id")
 
-    anchors = texts.select("id", "row_key", "text").mapInArrow(list_anchors, "anchor long, run long, id long, row_key long, start long, length long")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    shared_runs = materialize(anchors.join(shared, "anchor"), "runs")
-    kinds = shared_runs.groupBy("anchor", "run").agg(F.min(F.struct("id", "start")).alias("first"))
-    several = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("several"))
-    kinds = kinds.join(several, "anchor").select("anchor", "run", "several", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
-    is_later = (F.col("id") > F.col("first_id")) | (F.col("start") > F.col("first_start"))
-    judged = shared_runs.join(kinds, ["anchor", "run"]).withColumn("later", is_later).filter("later or several")
-    judged = materialize(judged.select("row_key", "start", "length", "later"), "judged")
-    stretches = judged.filter("not later").groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    suffixes = named(texts.select("id", "row_key", "text").join(stretches, "row_key").mapInArrow(list_suffixes, SUFFIXES))
+    strings = F.struct(F.lit(0).cast("long").alias("start"), (F.octet_length("text") - LENGTH + 1).cast("long").alias("length"))
+    still = texts.withColumn("spans", F.array(strings))
+    repeats = copies.select("row_key", F.lit(0).cast("long").alias("start"), "length")
+    for choices in CHOICES:
+        judged = judged_runs(anchor_runs(still, choices))
+        repeats = repeats.unionByName(judged.filter("later").select("row_key", "start", (F.col("length") + LENGTH - 1).alias("length")))
+        spans = judged.filter("not later").groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+        still = texts.join(spans, "row_key")
+    suffixes = named(still.select("id", "row_key", "text", "spans").mapInArrow(list_suffixes, SUFFIXES))
     triples = suffixes.withColumns({"b": F.lead("name", 8).over(along()), "c": F.lead("name", 16).over(along())})
     places = repeated_strings(named(triples.withColumnRenamed("name", "a").filter("c is not null")))
 
     run = F.col("place") - F.row_number().over(Window.partitionBy("row_key").orderBy("place"))
     runs = places.withColumn("run", run).groupBy("row_key", "run").agg(F.min("place").alias("start"), (F.max("place") - F.min("place") + LENGTH).alias("length"))
-    repeats = judged.filter("later").select("row_key", "start", (F.col("length") + LENGTH - 1).alias("length"))
-    runs = runs.drop("run").unionByName(repeats).unionByName(copies.select("row_key", F.lit(0).cast("long").alias("start"), "length"))
+    runs = runs.drop("run").unionByName(repeats)
     spans = runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
     @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string>")
