@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flockrank.llm.components import connected_components
 from flockrank.llm.words import LOWER, ngram_hashes, span_hashes, text_runs, word_spans
-from flockrank.plans.stages import materialize
+from flockrank.plans.stages import discard, materialize
 
 #: A document shows 64 to 128 of its n-grams in the first fragment, or all when it has fewer.
 SHOWN = 64
@@ -33,6 +33,8 @@ CLASS_MASK = 63
 FRAGMENTS = 4
 #: Keys up to this number are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
+#: N-gram lists with up to this many n-grams in all (16 MB) are sent to every task.
+BROADCAST_NGRAMS = 2_000_000
 
 
 def ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -161,6 +163,12 @@ def fragment_table(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     return texts.mapInArrow(cut, "set long, fragment int, grams array<long>").dropDuplicates(["set", "fragment"])
 
 
+def light(fragments: DataFrame) -> DataFrame:
+    """The lists marked for broadcast if they are short in sum: sets near many others then need no copy for each pair."""
+    total = fragments.agg(F.sum(F.size("grams"))).first()[0] or 0
+    return F.broadcast(fragments) if total <= BROADCAST_NGRAMS else fragments
+
+
 def linked_pairs(pairs: DataFrame, fragments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose intersection is at least ``percent`` of their union."""
     x = fragments.select(F.col("set").alias("a"), "fragment", F.col("grams").alias("x"))
@@ -224,8 +232,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     whole = fragments.join(left, "set", "left_semi").select("set", F.explode("grams").alias("gram"))
     every = sizes.select("set", F.col("size").alias("k"))
     still = materialize(meeting_points(with_parts(whole, parts), every, percent / 100, ["set"]), "open")
-    more = linked_pairs(open_pairs(still, sizes, percent), fragments, sizes, percent)
-    parts = materialize(connected_components(materialize(links.union(more), "pairs")), "parts")
+    discard(meeting)
+    compared = light(materialize(fragments.join(still.select("set").distinct(), "set", "left_semi"), "compared"))
+    more = linked_pairs(open_pairs(still, sizes, percent), compared, sizes, percent)
+    every_link = materialize(links.union(more), "pairs")
+    discard(fragments, still)
+    parts = materialize(connected_components(every_link), "parts")
 
     named = keyed.join(small(parts.withColumnRenamed("node", "set")), "set", "left").withColumn("part", F.coalesce("component", "set"))
     lowest = materialize(named.filter("part is not null").groupBy("part").agg(F.min("doc_id").alias("lowest")), "lowest")
