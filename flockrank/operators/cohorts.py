@@ -133,3 +133,27 @@ def merge_suggestions(stats: DataFrame, min_size: int = 5) -> DataFrame:
         F.col("_all")[1]["contemporary_group"].alias("cohort_b"),
         (F.col("_all")[0]["animals"] + F.col("_all")[1]["animals"]).cast("bigint").alias("combined_size"),
     )
+
+
+def apply_merges(cohorts: DataFrame, stats: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Every animal with its group after the suggested merges, and that group's size.
+
+    Both groups of a suggestion take the label of the first. Animals without a
+    group keep none; they stay out of the join, where they would share one key.
+    """
+    pair = F.explode(F.array("cohort_a", "cohort_b")).alias("contemporary_group")
+    merges = suggestions.select(pair, F.col("cohort_a").alias("_label"), F.col("combined_size").alias("_size"))
+    labels = stats.select("contemporary_group", "animals").join(merges, "contemporary_group", "left").select(
+        "contemporary_group",
+        F.coalesce("_label", "contemporary_group").alias("merged_group"),
+        F.col("_label").isNotNull().alias("merged"),
+        F.coalesce("_size", "animals").cast("bigint").alias("merged_size"),
+    )
+    animals = cohorts.select("animal_id", "mgmt_group", "contemporary_group")
+    grouped = animals.where(F.col("contemporary_group").isNotNull()).join(labels, "contemporary_group")
+    alone = animals.where(F.col("contemporary_group").isNull()).withColumns(
+        {"merged_group": F.lit(None).cast("string"), "merged": F.lit(False), "merged_size": F.lit(None).cast("bigint")}
+    )
+    return grouped.unionByName(alone).select(
+        "animal_id", "mgmt_group", "contemporary_group", "merged_group", "merged", "merged_size"
+    )

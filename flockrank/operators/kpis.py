@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockrank.functions.numeric import row_mean
@@ -75,6 +75,62 @@ def at_age(weight: Column, age: Column, target: int) -> Column:
     return F.when(age == target, weight).when(age > 0, weight * F.lit(target) / age)
 
 
+def usable_readings(weighings: DataFrame) -> DataFrame:
+    """Scale readings with a finite weight above 0, their tags without surrounding white space."""
+    usable = (F.col("weight_kg") > 0) & (F.col("weight_kg") < float("inf"))
+    return weighings.where(usable).select(
+        strip_ws(F.col("animal_id")).alias("animal_id"), "weighing_id", "weighed_on", "weight_kg"
+    )
+
+
+def gains_between_weighings(weighings: DataFrame) -> DataFrame:
+    """Mean daily gain of each animal from one day of weighing to the next.
+
+    Of several readings of a day the one with the largest weighing_id counts.
+    An animal has at most one row a day before its days are put in order.
+    """
+    readings = usable_readings(weighings).where((F.col("animal_id") != "") & F.col("weighed_on").isNotNull())
+    last = F.max(F.struct("weighing_id", "weight_kg"))["weight_kg"].alias("weight")
+    daily = readings.groupBy("animal_id", F.col("weighed_on").alias("to_day")).agg(last)
+    earlier = Window.partitionBy("animal_id").orderBy("to_day")
+    pairs = daily.withColumns({"from_day": F.lag("to_day").over(earlier), "_from": F.lag("weight").over(earlier)})
+    days = F.datediff("to_day", "from_day")
+    return pairs.where(F.col("from_day").isNotNull()).select(
+        "animal_id",
+        "from_day",
+        "to_day",
+        days.alias("days"),
+        (F.col("weight") - F.col("_from")).alias("gain_kg"),
+        daily_gain(F.col("_from"), F.col("weight"), days).alias("daily_gain"),
+    )
+
+
+def soundness_exam(
+    animals: DataFrame,
+    min_weight: float = BSE_MIN_WT_300D,
+    max_footrot: int = BSE_MAX_FOOTROT,
+    max_dag: int = BSE_MAX_DAG,
+    min_temperament: int = BSE_MIN_TEMPERAMENT,
+) -> DataFrame:
+    """Breeding-soundness criteria that each animal fails, and its health with temperament included.
+
+    A missing weight fails; a missing score does not.
+    """
+    c = F.col
+    failed = F.array_compact(
+        F.array(
+            F.when(c("wt_300d").isNull() | (c("wt_300d") < min_weight), "weight"),
+            F.when(c("footrot_score") > max_footrot, "footrot"),
+            F.when(c("dag_score") > max_dag, "dag"),
+            F.when(c("temperament") < min_temperament, "temperament"),
+        )
+    )
+    health = row_mean([5 - c("footrot_score"), 5 - c("dag_score"), c("temperament")])
+    return animals.select(
+        "animal_id", "sex", failed.alias("failed"), (F.size(failed) == 0).alias("bse_pass"), health.alias("health_score")
+    )
+
+
 def age_adjusted_weights(animals: DataFrame, weighings: DataFrame, targets: Sequence[int] = (200, 300)) -> DataFrame:
     """Each animal's weights nearest to the target ages, scaled to exactly these ages.
 
@@ -84,10 +140,7 @@ def age_adjusted_weights(animals: DataFrame, weighings: DataFrame, targets: Sequ
     with a missing tag, date or weight, a weight that is not above 0, or a date
     up to the day of birth are left out; animals without any other have nulls.
     """
-    usable = (F.col("weight_kg") > 0) & (F.col("weight_kg") < float("inf"))
-    readings = weighings.where(usable).select(
-        strip_ws(F.col("animal_id")).alias("animal_id"), "weighing_id", "weighed_on", "weight_kg"
-    )
+    readings = usable_readings(weighings)
     age = F.datediff("weighed_on", "birth_date")
     aged = readings.join(animals.select("animal_id", "birth_date"), "animal_id").withColumn("age", age).where("age > 0")
     nearest = aged.groupBy("animal_id").agg(

@@ -16,6 +16,7 @@ stage, and the preset name joins every group key (ranks, cull thresholds).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,6 +42,7 @@ from flockrank.operators.scoring import (
     trait_scores,
 )
 from flockrank.operators.standardize import category_scores_from_std, standardize
+from flockrank.plans.stages import materialize
 from flockrank.schema import CATEGORIES
 
 RUN_COLUMNS = (
@@ -156,6 +158,30 @@ def multi_preset_selection(kpis: DataFrame, presets: DataFrame) -> DataFrame:
     return out.select("preset_name", *RUN_COLUMNS)
 
 
+def sire_summary(scored: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Sires ranked by the mean composite score of their progeny, within each group.
+
+    The means are stored before they are ranked: computed twice they could
+    differ in the last digit, and ranks are looked up by them.
+    """
+    sires = scored.where(F.col("sire_id") != "Unknown").groupBy(*group_cols, "sire_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("progeny"),
+        F.avg("composite_score").alias("mean_composite"),
+        F.max("composite_score").alias("best_composite"),
+    )
+    return add_rank(materialize(sires, "sires"), "mean_composite", "sire_rank", group_cols).select(
+        *group_cols, "sire_id", "progeny", "mean_composite", "best_composite", "sire_rank"
+    )
+
+
+def sires_by_preset(kpis: DataFrame, presets: DataFrame) -> DataFrame:
+    """The sire summary under the weights of every valid preset."""
+    scores = add_category_scores(kpis).select("sire_id", *[f"{c}_score" for c in CATEGORIES])
+    p = valid_presets(presets).select("preset_name", *[F.col(f"weights.{c}").alias(f"w_{c}") for c in CATEGORIES])
+    weights, divisor = column_weights("w_")
+    return sire_summary(add_composite(scores.crossJoin(checked_broadcast(p)), weights, divisor), ["preset_name"])
+
+
 def detail_records(survivors: DataFrame) -> DataFrame:
     """One nested record per survivor: scores, ranks, filters, culling, explanation."""
     return survivors.select(

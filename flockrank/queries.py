@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from flockrank.operators import clean as clean_ops
 from flockrank.operators import cohorts as cohort_ops
 from flockrank.operators import culling, filters, kpis as kpi_ops, presets as preset_ops
-from flockrank.operators import profile, ranking, scoring, standardize, validation
+from flockrank.operators import profile, scoring, standardize, validation
+from flockrank.operators.pedigree import pedigree_issues
 from flockrank.plans import selection
 from flockrank.plans.contract import split_by_contract
+from flockrank.plans.lineage import file_lineage
 from flockrank.plans.stages import (
     animal_kpis as kpis_of,
     clean_from_uploads,
@@ -157,6 +159,13 @@ def cohort_merge_suggestions(spark, d, min_size: int = 5):
     return cohort_ops.merge_suggestions(cohort_ops.cohort_statistics(_cohorts(spark, d)), min_size)
 
 
+def cohort_merge_apply(spark, d, min_size: int = 5):
+    """Every animal with its contemporary group after the suggested merges."""
+    cohorts = materialize(_cohorts(spark, d))
+    stats = cohort_ops.cohort_statistics(cohorts)
+    return cohort_ops.apply_merges(cohorts, stats, cohort_ops.merge_suggestions(stats, min_size))
+
+
 # ---------------------------------------------------------------- indicators
 def animal_kpis(spark, d):
     return _kpis(spark, d)
@@ -167,6 +176,16 @@ def age_adjusted_weights(spark, d):
     return kpi_ops.age_adjusted_weights(animals, read_weighings(spark, d))
 
 
+def gains_between_weighings(spark, d):
+    """Daily gain of each animal between successive days of weighing."""
+    return kpi_ops.gains_between_weighings(read_weighings(spark, d))
+
+
+def soundness_exam(spark, d):
+    """Breeding-soundness criteria that each animal fails."""
+    return kpi_ops.soundness_exam(_kpis(spark, d))
+
+
 def metric_statistics(spark, d):
     return kpi_ops.metric_statistics(_kpis(spark, d))
 
@@ -389,18 +408,22 @@ def sire_progeny_summary(spark, d, preset: str = DEFAULT_PRESET):
     scored = scoring.add_category_scores(_kpis(spark, d))
     weights, divisor = scoring.literal_weights(p.weights)
     scored = scoring.add_composite(scored, weights, divisor)
-    sires = (
-        scored.where(F.col("sire_id").isNotNull() & (F.col("sire_id") != "Unknown"))
-        .groupBy("sire_id")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("progeny"),
-            F.avg("composite_score").alias("mean_composite"),
-            F.max("composite_score").alias("best_composite"),
-        )
-    )
-    return ranking.add_rank(sires, "mean_composite", "sire_rank").select(
-        "sire_id", "progeny", "mean_composite", "best_composite", "sire_rank"
-    )
+    return selection.sire_summary(scored)
+
+
+def sire_progeny_summary_by_preset(spark, d):
+    """Sires ranked by their progeny under every valid preset."""
+    return selection.sires_by_preset(_kpis(spark, d), read_presets(spark, d))
+
+
+def pedigree_check(spark, d):
+    """Animals whose recorded parents cannot be right."""
+    return pedigree_issues(materialize(_clean(spark, d).select("animal_id", "sire_id", "dam_id", "sex", "birth_date")))
+
+
+def upload_file_lineage(spark, d):
+    """Which file re-sends which, and repeats that do not name the file they repeat."""
+    return file_lineage(_uploads(spark, d), read_upload_files(spark, d))
 
 
 def score_histogram(spark, d, bins: int = 20, preset: str = DEFAULT_PRESET):
