@@ -182,6 +182,27 @@ def sires_by_preset(kpis: DataFrame, presets: DataFrame) -> DataFrame:
     return sire_summary(add_composite(scores.crossJoin(checked_broadcast(p)), weights, divisor), ["preset_name"])
 
 
+def farm_progress(kpis: DataFrame, preset: Preset, files: DataFrame) -> DataFrame:
+    """Animals, scores, survivors, selected rams and culls of every farm and birth year.
+
+    An animal counts for the farm that uploaded its current record.
+    """
+    weights, divisor = literal_weights(preset.weights)
+    scored = add_composite(add_category_scores(kpis), weights, divisor)
+    scored = scored.select("animal_id", "file_id", F.year("birth_date").alias("birth_year"), "composite_score")
+    outcome = full_selection(kpis, preset).survivors.select(
+        "animal_id", F.lit(True).alias("survived"), "selection_recommended", "cull_recommended"
+    )
+    rows = scored.join(outcome, "animal_id", "left").join(files.select("file_id", "farm_code"), "file_id", "left")
+    return rows.groupBy("farm_code", "birth_year").agg(
+        F.count("*").alias("animals"),
+        F.avg("composite_score").alias("mean_composite"),
+        F.count_if("survived").alias("survivors"),
+        F.count_if("selection_recommended").alias("selected_rams"),
+        F.count_if("cull_recommended").alias("culls"),
+    )
+
+
 def detail_records(survivors: DataFrame) -> DataFrame:
     """One nested record per survivor: scores, ranks, filters, culling, explanation."""
     return survivors.select(

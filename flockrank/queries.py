@@ -18,6 +18,7 @@ from flockrank.operators import clean as clean_ops
 from flockrank.operators import cohorts as cohort_ops
 from flockrank.operators import culling, filters, kpis as kpi_ops, presets as preset_ops
 from flockrank.operators import profile, scoring, standardize, validation
+from flockrank.operators.history import record_versions
 from flockrank.operators.pedigree import pedigree_issues
 from flockrank.plans import selection
 from flockrank.plans.contract import split_by_contract
@@ -416,6 +417,21 @@ def sire_progeny_summary_by_preset(spark, d):
     return selection.sires_by_preset(_kpis(spark, d), read_presets(spark, d))
 
 
+def farm_progress_report(spark, d, preset: str = DEFAULT_PRESET):
+    """Flock progress of every farm and birth year under a preset."""
+    return selection.farm_progress(_kpis(spark, d), _preset(spark, d, preset), read_upload_files(spark, d))
+
+
+def benchmark_standing(spark, d, benchmark: str = "MOB 1"):
+    """Standing of every animal's traits among all animals and among one management group."""
+    return standardize.benchmark_standing(_kpis(spark, d), F.col("mgmt_group") == benchmark)
+
+
+def animal_record_history(spark, d):
+    """Every version of each animal's record."""
+    return record_versions(_typed(spark, d))
+
+
 def pedigree_check(spark, d):
     """Animals whose recorded parents cannot be right."""
     return pedigree_issues(materialize(_clean(spark, d).select("animal_id", "sire_id", "dam_id", "sex", "birth_date")))

@@ -4,10 +4,13 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from flockrank.operators.cohorts import apply_merges, cohort_statistics, merge_suggestions
+from flockrank.operators.history import record_versions
 from flockrank.operators.kpis import gains_between_weighings, soundness_exam
 from flockrank.operators.pedigree import pedigree_issues
+from flockrank.operators.standardize import benchmark_standing
 from flockrank.plans.lineage import file_lineage
 from flockrank.plans.selection import sire_summary
 from flockrank.schema import UPLOAD_FIELDS
@@ -99,3 +102,27 @@ def test_sires_are_ranked_within_each_preset(spark):
         ("p", "x"): (2, 2.0, 3.0, 1), ("p", "y"): (1, 2.0, 2.0, 1), ("p", "z"): (1, 1.0, 1.0, 3),
         ("q", "y"): (1, 5.0, 5.0, 1), ("q", "x"): (1, 1.0, 1.0, 2),
     }
+
+
+def test_record_versions_follow_arrival(spark):
+    lines = [(1, "a", 1, 30.0), (2, "a", 2, 30.0), (3, "a", 3, None), (4, "a", 3, 30.0), (5, None, 1, 1.0), (6, "b", 9, None)]
+    rows = [(i, x, dt.datetime(2024, 1, h), w) for i, x, h, w in reversed(lines)]
+    typed = spark.createDataFrame(rows, "record_id long, animal_id string, received_at timestamp, wt_200d double")
+    typed = typed.withColumns({c: F.lit("same") for c in UPLOAD_FIELDS if c not in typed.columns})
+    found = {(r.animal_id, r.version): (r.record_id, r.valid_from.day, r.valid_to and r.valid_to.day, r.lines, r.changed) for r in record_versions(typed).collect()}
+    assert found == {
+        ("a", 1): (1, 1, 3, 2, []), ("a", 2): (3, 3, 3, 1, ["wt_200d"]), ("a", 3): (4, 3, None, 1, ["wt_200d"]),
+        ("b", 1): (6, 9, None, 1, []),
+    }
+
+
+def test_standing_among_all_and_among_a_benchmark(spark):
+    rows = [("a", "M", 1.0, 61.3), ("b", "M", 3.0, 61.3), ("c", "N", 2.0, 5.0), ("d", None, 2.0, None), ("e", "N", None, None)]
+    animals = spark.createDataFrame(rows, "animal_id string, mgmt_group string, x double, y double")
+    found = {tuple(r)[:2]: tuple(r)[3:] for r in benchmark_standing(animals, F.col("mgmt_group") == "M", ["x", "y"]).collect()}
+    assert len(found) == 7
+    assert found["a", "x"] == pytest.approx((25.0, -1 / (2 / 3) ** 0.5, 50.0, -(0.5**0.5)))
+    assert found["c", "x"] == found["d", "x"] == pytest.approx((75.0, 0.0, 50.0, 0.0))
+    assert found["a", "y"][2:] == (100.0, 0.0) and found["c", "y"][2:] == (0.0, 0.0)
+    none = benchmark_standing(animals, F.col("mgmt_group") == "Z", ["x"]).select("pct_bench", "z_bench").distinct().collect()
+    assert [tuple(r) for r in none] == [(None, None)]
