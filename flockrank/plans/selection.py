@@ -182,6 +182,24 @@ def sires_by_preset(kpis: DataFrame, presets: DataFrame) -> DataFrame:
     return sire_summary(add_composite(scores.crossJoin(checked_broadcast(p)), weights, divisor), ["preset_name"])
 
 
+def selection_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Survivors of either of two runs, with their rank and recommendations in both.
+
+    ``change`` tells who entered, left or stayed.
+    """
+    run = lambda rows, name: rows.select(
+        "animal_id",
+        F.lit(True).alias(f"_{name}"),
+        F.col("rank").alias(f"{name}_rank"),
+        F.col("selection_recommended").alias(f"{name}_selected"),
+        F.col("cull_recommended").alias(f"{name}_cull"),
+    )
+    change = F.when(F.col("_old").isNull(), "entered").when(F.col("_new").isNull(), "left").otherwise("stayed")
+    return run(old, "old").join(run(new, "new"), "animal_id", "full").select(
+        "animal_id", change.alias("change"), "old_rank", "new_rank", "old_selected", "new_selected", "old_cull", "new_cull"
+    )
+
+
 def farm_progress(kpis: DataFrame, preset: Preset, files: DataFrame) -> DataFrame:
     """Animals, scores, survivors, selected rams and culls of every farm and birth year.
 

@@ -36,6 +36,7 @@ from flockrank.sources.tables import read_presets, read_upload_files, read_uploa
 
 DEFAULT_PRESET = "balanced"
 AS_OF = dt.date(2026, 7, 1)
+CHANGES_SINCE = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -417,6 +418,16 @@ def sire_progeny_summary_by_preset(spark, d):
     return selection.sires_by_preset(_kpis(spark, d), read_presets(spark, d))
 
 
+def selection_changes(spark, d, preset: str = DEFAULT_PRESET, cutoff: dt.datetime = CHANGES_SINCE):
+    """What the lines received since ``cutoff`` changed in the selection."""
+    chosen, uploads = _preset(spark, d, preset), _uploads(spark, d)
+    runs = [
+        selection.full_selection(materialize(kpis_of(lines)), chosen).survivors
+        for lines in (uploads.where(F.col("received_at") < F.lit(cutoff)), uploads)
+    ]
+    return selection.selection_changes(*runs)
+
+
 def farm_progress_report(spark, d, preset: str = DEFAULT_PRESET):
     """Flock progress of every farm and birth year under a preset."""
     return selection.farm_progress(_kpis(spark, d), _preset(spark, d, preset), read_upload_files(spark, d))

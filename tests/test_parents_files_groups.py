@@ -12,7 +12,7 @@ from flockrank.operators.kpis import gains_between_weighings, soundness_exam
 from flockrank.operators.pedigree import pedigree_issues
 from flockrank.operators.standardize import benchmark_standing
 from flockrank.plans.lineage import file_lineage
-from flockrank.plans.selection import sire_summary
+from flockrank.plans.selection import selection_changes, sire_summary
 from flockrank.schema import UPLOAD_FIELDS
 
 DAY = dt.date(2023, 1, 1)
@@ -126,3 +126,14 @@ def test_standing_among_all_and_among_a_benchmark(spark):
     assert found["a", "y"][2:] == (100.0, 0.0) and found["c", "y"][2:] == (0.0, 0.0)
     none = benchmark_standing(animals, F.col("mgmt_group") == "Z", ["x"]).select("pct_bench", "z_bench").distinct().collect()
     assert [tuple(r) for r in none] == [(None, None)]
+
+
+def test_changes_between_two_runs(spark):
+    schema = "animal_id string, rank int, selection_recommended boolean, cull_recommended boolean"
+    old = spark.createDataFrame([("a", 1, True, False), ("b", 2, False, True)], schema)
+    new = spark.createDataFrame([("b", 1, True, False), ("c", 2, False, False)], schema)
+    assert {tuple(r) for r in selection_changes(old, new).collect()} == {
+        ("a", "left", 1, None, True, None, False, None),
+        ("b", "stayed", 2, 1, False, True, True, False),
+        ("c", "entered", None, 2, None, False, None, False),
+    }
