@@ -1,10 +1,12 @@
 """Quality rules: word statistics of a text and its perplexity under an n-gram model.
 
 The model is a modified Kneser-Ney model of four symbols, one per language.
-Symbols are the 64 classes of UTF-8 bytes below, so a language has at most
-64**4 n-grams however large the corpus is, and its model can be sent to every
-task. Spark counts the n-grams of all documents; a document is rejected when
-its perplexity leaves the band that the documents of its language span.
+Symbols are the 72 classes of UTF-8 bytes below, so a language has at most
+72**4 n-grams however large the corpus is, and its model can be sent to every
+task. Spark counts the n-grams of all plain texts, those with few signs such as
+``#`` and ``|``: a model that also learns from texts full of signs finds these
+predictable. Every document is scored, and rejected when its perplexity leaves
+the band that the documents of its language span.
 """
 
 from __future__ import annotations
@@ -21,16 +23,18 @@ from pyspark.sql import functions as F
 from flockrank.llm.words import ngram_hashes, span_hashes, text_runs, word_spans
 from flockrank.plans.stages import materialize
 
-SYMBOLS = 64
+SYMBOLS = 72
 ORDER = 4
 #: A broadcast holds the models of as many languages as stay below this number of n-grams.
 MODEL_NGRAMS = 1 << 23
-MARKS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+SIGNS = list(b"#*$%&|<>")
+MARKS = np.isin(np.arange(256), SIGNS)
+PLAIN_PERCENT = 10  # a plain text has at most so many signs for 100 words
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
 def byte_classes() -> np.ndarray:
-    """Class of every byte: letters by themselves, other ASCII and UTF-8 bytes in groups."""
+    """Class of every byte: letters and SIGNS by themselves, other ASCII and UTF-8 bytes in groups."""
     table = np.full(256, 57, dtype=np.uint32)  # control characters and other signs
     table[97:123] = np.arange(26)
     table[65:91] = np.arange(26, 52)
@@ -38,7 +42,7 @@ def byte_classes() -> np.ndarray:
     table[48:58] = 53
     table[list(b".,;:!?")] = 54
     table[list(b"'\"()-")] = 55
-    table[list(b"#*$%&|<>")] = 56
+    table[SIGNS] = 64 + np.arange(len(SIGNS))
     table[128:192] = 58 + np.arange(64) % 4
     table[192:224] = 62
     table[224:] = 63
@@ -67,9 +71,16 @@ def text_ngrams(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return grams, whole
 
 
+def plain_texts(text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which texts of a run have few signs for their words."""
+    _, _, first = word_spans(text, offsets)
+    signs = np.diff(np.concatenate([[0], np.cumsum(MARKS[text])])[offsets])
+    return 100 * signs <= PLAIN_PERCENT * np.diff(first)
+
+
 def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, gram, n) of the texts of one task, added up before they are shuffled."""
-    held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+    """(lang, plain, gram, n) of the texts of one task, added up before they are shuffled."""
+    held: dict[tuple[str, bool], list[tuple[np.ndarray, np.ndarray]]] = {}
 
     def merged(parts):
         grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
@@ -81,20 +92,37 @@ def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks()
             for _, text, offsets in text_runs(texts):
                 grams, whole = text_ngrams(text, offsets)
-                parts = held.setdefault(lang, [])
-                parts.append(np.unique(grams[whole], return_counts=True))
-                if len(parts) >= 16:
-                    held[lang] = [merged(parts)]
-    for lang, parts in held.items():
+                of_plain = np.repeat(plain_texts(text, offsets), np.diff(offsets))[: len(grams)]
+                for plain in (True, False):
+                    own = grams[whole & (of_plain == plain)]
+                    if not len(own):
+                        continue
+                    parts = held.setdefault((lang, plain), [])
+                    parts.append(np.unique(own, return_counts=True))
+                    if len(parts) >= 16:
+                        held[lang, plain] = [merged(parts)]
+    for (lang, plain), parts in held.items():
         grams, n = merged(parts)
         for i in range(0, len(grams), 1 << 18):
             part = grams[i : i + (1 << 18)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(part), pa.string()), pa.array(part.astype(np.int32)), pa.array(n[i : i + (1 << 18)])],
-                names=["lang", "gram", "n"],
+                [
+                    pa.array([lang] * len(part), pa.string()),
+                    pa.array([plain] * len(part), pa.bool_()),
+                    pa.array(part.astype(np.int32)),
+                    pa.array(n[i : i + (1 << 18)]),
+                ],
+                names=["lang", "plain", "gram", "n"],
             )
 
 
+def learnt_ngrams(counts: DataFrame) -> DataFrame:
+    """(lang, gram, n) that the models learn from: plain texts, or all where these hold under half of a language."""
+    share = counts.groupBy("lang").agg((2 * F.sum(F.when(F.col("plain"), F.col("n")).otherwise(0)) >= F.sum("n")).alias("_mostly"))
+    learnt = counts.join(F.broadcast(share), "lang").filter(F.col("plain") | ~F.col("_mostly"))
+    return learnt.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
+
 def discounts(counts: np.ndarray) -> np.ndarray:
     """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more."""
     n1, n2, n3, n4 = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
@@ -237,7 +265,6 @@ def quality_rules(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     spread: float = 8.0,
-    least: float = 0.12,
 ) -> DataFrame:
     """Judge every document by its words and by its perplexity.
 
@@ -246,8 +273,10 @@ def quality_rules(
     fewer than ``min_words`` words or with more than ``max_repeat_percent`` of
     them in repeated three-word windows. The others are kept if their
     log-perplexity lies in the band of their language: ``spread`` times the
-    distance from the median to the quartile on that side, and ``least`` at
-    least, so that a language made up of copies keeps its other documents.
+    distance from the median to the quartile on that side. Equal texts count
+    once for it, so that a language made up of copies keeps its other documents.
+    The copies are the most predictable texts then; they stay because the upper
+    end also covers the band in which every copy counts.
 
     Null and empty texts fail the base rules; a text shorter than an n-gram
     has no perplexity. Repeated rows are judged alike. Codes that are not two
@@ -256,11 +285,12 @@ def quality_rules(
     source = docs.select(*columns, language().alias("_lang"), F.col("text").alias("_text"))
     counts = materialize(
         source.select(F.col("_lang").alias("lang"), F.col("_text").alias("text"))
-        .mapInArrow(count_ngrams, "lang string, gram int, n long")
-        .groupBy("lang", "gram")
+        .mapInArrow(count_ngrams, "lang string, plain boolean, gram int, n long")
+        .groupBy("lang", "plain", "gram")
         .agg(F.sum("n").alias("n")),
         "ngrams",
     )
+    counts = materialize(learnt_ngrams(counts), "learnt-ngrams")
     groups = language_groups(counts)
     later = [x for group in groups[1:] for x in group]
     parts = []
@@ -272,10 +302,13 @@ def quality_rules(
 
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     middle = F.percentile_approx("_mean", [0.25, 0.5, 0.75], 10_000)
-    bands = scored.filter(~base_failed).groupBy("_lang").agg(middle.alias("_q")).select(
+    passed = scored.filter(~base_failed).select("_lang", "_mean")
+    once, all_rows = (x.groupBy("_lang").agg(middle.alias(q)) for x, q in ((passed.distinct(), "_q"), (passed, "_all")))
+    above = lambda q: F.col(q)[1] + spread * (F.col(q)[2] - F.col(q)[1])
+    bands = once.join(F.broadcast(all_rows), "_lang").select(
         "_lang",
-        (F.col("_q")[1] - F.greatest(spread * (F.col("_q")[1] - F.col("_q")[0]), F.lit(least))).alias("_low"),
-        (F.col("_q")[1] + F.greatest(spread * (F.col("_q")[2] - F.col("_q")[1]), F.lit(least))).alias("_high"),
+        (F.col("_q")[1] - spread * (F.col("_q")[1] - F.col("_q")[0])).alias("_low"),
+        F.greatest(above("_q"), above("_all")).alias("_high"),
     )
     in_band = F.coalesce(F.col("_mean").between(F.col("_low"), F.col("_high")), F.lit(True))
     return scored.join(F.broadcast(bands), "_lang", "left").select(

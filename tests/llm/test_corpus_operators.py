@@ -78,6 +78,16 @@ def test_perplexity_band_rejects_noise(spark):
     assert all(found.values())
 
 
+def test_words_with_signs_are_rejected_in_every_language(spark):
+    """Texts made up for the test: a tenth has the same signs after every word, or bars between words."""
+    junk = [lambda x: re.sub(r"(\w)\b", r"\1###", x), lambda x: re.sub(r"(\w)\b", r"\1&&&", x), lambda x: x.replace(" ", " | ")]
+    rows = [(i, junk[i // 10 % 3](prose(i, 150)) if i % 10 == 0 else prose(i, 150), ("es", "fr")[i % 20 >= 10]) for i in range(600)]
+    rows += [(1_000 + i, prose(7 if i % 4 else i, 150), "de") for i in range(200)]  # mostly copies of one text
+    found = {r.doc_id: r.kept for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not any(found[i] for i in range(0, 600, 10))
+    assert sum(not found[i] for i in found if i >= 1_000 or i % 10) <= 2
+
+
 def test_similar_documents_share_a_component(docs, empty):
     rows = list(dict.fromkeys((r[0], r[1]) for r in documents()))
     sets = []
