@@ -23,7 +23,6 @@ FREQUENT = 768  # the other entries stand for rare words, by their last two byte
 CANDIDATES = 8 * FREQUENT  # frequent words that each task reports
 PLACES = (-3, -2, -1, 1, 2, 3)
 HIDDEN = 32
-TRAIN_EVERY = 8
 BATCH = 4096
 RATE = 0.05
 
@@ -112,13 +111,15 @@ def train_step(p: Parameters, squares: Parameters, around: np.ndarray, tokens: n
     d_group, d_member = d_group / len(tokens), d_member / len(tokens)
     one_hot = np.zeros((len(tokens), GROUP), np.float32)
     one_hot[rows, group] = 1
-    embed = np.zeros_like(p["embed"])
     for i in range(len(PLACES)):
-        order = np.argsort(around[:, i], kind="stable")
-        words, starts = np.unique(around[order, i], return_index=True)
-        embed[i, words] = np.add.reduceat(d_hidden[order], starts)
+        order = np.argsort(around[:, i].astype(np.int16), kind="stable")  # a radix sort
+        near = around[order, i]
+        starts = np.flatnonzero(np.diff(near, prepend=-1))
+        words, step = near[starts], np.add.reduceat(d_hidden[order], starts)
+        squares["embed"][i, words] += step * step
+        p["embed"][i, words] -= (RATE * step / (np.sqrt(squares["embed"][i, words]) + 1e-8)).astype(np.float32)
     steps = {
-        "embed": embed, "group": hidden.T @ d_group, "group_bias": d_group.sum(axis=0),
+        "group": hidden.T @ d_group, "group_bias": d_group.sum(axis=0),
         "member": hidden.T @ d_member, "member_bias": one_hot.T @ d_member,
     }
     for name, step in steps.items():
@@ -139,8 +140,13 @@ def shaped(values: np.ndarray) -> Parameters:
     return out
 
 
-def train_round(docs: DataFrame, frequent, start: Parameters, number: int) -> Parameters:
-    """Train in every task on one word in TRAIN_EVERY, then average by the words seen."""
+def round_places(n: int, number: int, rounds: int) -> np.ndarray:
+    """The places of n words that a round predicts, in random order; the rounds together predict each once."""
+    return np.random.default_rng(number).permutation(np.arange(number, n, rounds))
+
+
+def train_round(docs: DataFrame, frequent, start: Parameters, number: int, rounds: int) -> Parameters:
+    """Train in every task on the round's share of all words, then average by the words seen."""
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((frequent, flat(start)))
     blocks = 64
@@ -152,7 +158,7 @@ def train_round(docs: DataFrame, frequent, start: Parameters, number: int) -> Pa
         seen = 0
         for batch in batches:
             for _, tokens, first in token_runs(batch.column("text"), words):
-                chosen = np.random.default_rng(number).permutation(np.arange(number, len(tokens), TRAIN_EVERY))
+                chosen = round_places(len(tokens), number, rounds)
                 for i in range(0, len(chosen), BATCH):
                     at = chosen[i : i + BATCH]
                     train_step(p, squares, contexts(tokens, first, at), tokens[at])
@@ -184,8 +190,8 @@ def train_round(docs: DataFrame, frequent, start: Parameters, number: int) -> Pa
 def pseudo_likelihood(docs: DataFrame, rounds: int = 2) -> DataFrame:
     """Add ``n_tokens``, ``log_likelihood`` (summed over the words) and ``mean_log_likelihood``.
 
-    The vocabulary is counted over all documents, and every document trains
-    the network. Null and empty texts have no tokens, a sum of 0 and no mean.
+    The vocabulary is counted over all documents, and every word of every
+    document is predicted once in training. Null and empty texts have no tokens, a sum of 0 and no mean.
     Repeated rows score alike; input columns with added names are replaced.
     """
     spark: SparkSession = docs.sparkSession
@@ -193,7 +199,7 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 2) -> DataFrame:
     frequent = frequent_words(docs)
     parameters = fresh_parameters()
     for number in range(rounds):
-        parameters = train_round(docs, frequent, parameters, number)
+        parameters = train_round(docs, frequent, parameters, number, rounds)
     shared = spark.sparkContext.broadcast((frequent, parameters))
 
     @F.arrow_udf("struct<n:long,total:double>")

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from flockrank.llm.cotraining import quality_scores
 from flockrank.llm.decontamination import benchmark_matches
 from flockrank.llm.hilbert_sharding import curve_index, hilbert_shards
 from flockrank.llm.jaccard_join import near_duplicates
-from flockrank.llm.masked_lm import pseudo_likelihood
+from flockrank.llm.masked_lm import pseudo_likelihood, round_places
 from flockrank.llm.perplexity import quality_rules
 from flockrank.llm.source_mixing import mix_sources, repeat_documents
 from flockrank.llm.suffix_dedup import remove_repeated_strings
@@ -217,6 +218,11 @@ def test_masked_model_prefers_ordered_text(spark, docs, empty):
     assert pseudo_likelihood(empty).count() == 0
 
 
+def test_masked_model_trains_on_every_word():
+    for n in (0, 1, 7, 1_000):
+        assert np.sort(np.concatenate([round_places(n, i, 2) for i in range(2)])).tolist() == list(range(n))
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
