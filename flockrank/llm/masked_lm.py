@@ -20,7 +20,7 @@ from flockrank.llm.words import LOWER, span_hashes, text_runs, word_spans
 GROUP = 32
 VOCABULARY = GROUP * GROUP
 FREQUENT = 768  # the other entries stand for rare words, by their last two bytes
-CANDIDATES = 8 * FREQUENT  # frequent words that each task reports
+HELD_WORDS = 1 << 20  # words that a task adds up before it passes them on
 PLACES = (-3, -2, -1, 1, 2, 3)
 HIDDEN = 32
 BATCH = 4096
@@ -29,14 +29,12 @@ RATE = 0.05
 Parameters = dict[str, np.ndarray]
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words, counted over all documents.
-
-    Every task adds up its words and reports those it met most often.
-    """
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n): how often each word, given by its hash, occurs in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        added = lambda: pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "n"])
         for batch in batches:
             for _, text, offsets in text_runs(batch.column("text")):
                 text = LOWER[text]
@@ -44,13 +42,17 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
                 new, n = np.unique(span_hashes(text, begin, end), return_counts=True)
                 words, at = np.unique(np.concatenate([words, new]), return_inverse=True)
                 times = np.bincount(at, np.concatenate([times, n])).astype(np.int64)
-                if len(words) > 1 << 18:  # words met once in so many are not among the frequent ones
-                    words, times = words[times > 1], times[times > 1]
-        most = np.argsort(-times, kind="stable")[:CANDIDATES]
-        yield pa.RecordBatch.from_arrays([pa.array(words[most].view(np.int64)), pa.array(times[most])], names=["word", "n"])
+                if len(words) > HELD_WORDS:
+                    yield added()
+                    words, times = words[:0], times[:0]
+        yield added()
 
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the most frequent words, counted over all documents."""
+    top = word_counts(docs).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
     return np.sort(top["word"].to_numpy(dtype=np.int64).view(np.uint64))
 
 

@@ -16,7 +16,7 @@ from flockrank.llm.cotraining import quality_scores
 from flockrank.llm.decontamination import benchmark_matches
 from flockrank.llm.hilbert_sharding import curve_index, hilbert_shards
 from flockrank.llm.jaccard_join import near_duplicates
-from flockrank.llm.masked_lm import pseudo_likelihood, round_places
+from flockrank.llm.masked_lm import frequent_words, pseudo_likelihood, round_places
 from flockrank.llm.perplexity import quality_rules
 from flockrank.llm.source_mixing import mix_sources, repeat_documents
 from flockrank.llm.suffix_dedup import remove_repeated_strings
@@ -223,6 +223,14 @@ def test_masked_model_trains_on_every_word():
         assert np.sort(np.concatenate([round_places(n, i, 2) for i in range(2)])).tolist() == list(range(n))
 
 
+def test_frequent_words_do_not_depend_on_partitions(spark):
+    """A word that is rare in each of four partitions, but the most frequent one in all."""
+    rows = [(" ".join([f"w{k}x{i}" for i in range(7_000)] * 2 + ["everywhere"]),) for k in range(4)]
+    texts = spark.createDataFrame(rows, "text string")
+    one, four = frequent_words(texts.coalesce(1)), frequent_words(texts.repartitionByRange(4, "text"))
+    assert len(one) == 768 and one.tolist() == four.tolist()
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
