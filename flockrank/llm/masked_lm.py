@@ -2,8 +2,10 @@
 
 The network looks at the words around a gap through one embedding table per
 place, and predicts the missing word in two steps: its group among the
-vocabulary, then its place in the group. It is trained by all tasks at once,
-each on its own documents; their parameters are averaged between rounds.
+vocabulary, then its place in the group. Rare words share an entry with others
+of the same ending; their share of it comes from word counts and spelling. The
+network is trained by all tasks at once, each on its own documents; their
+parameters are averaged between rounds.
 """
 
 from __future__ import annotations
@@ -15,11 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockrank.llm.words import LOWER, span_hashes, text_runs, word_spans
+from flockrank.llm.words import LOWER, SPACE, span_hashes, text_runs, word_spans
+from flockrank.plans.stages import materialize
 
 GROUP = 32
 VOCABULARY = GROUP * GROUP
 FREQUENT = 768  # the other entries stand for rare words, by their last two bytes
+ENDINGS = VOCABULARY - FREQUENT
+KNOWN_WORDS = 1 << 17  # words with a count of their own; the spelling tells the others apart
+DISCOUNT = 0.75  # taken from every such count for words that have none
+EDGE = 32  # stands before the first letter of a word
 HELD_WORDS = 1 << 20  # words that a task adds up before it passes them on
 PLACES = (-3, -2, -1, 1, 2, 3)
 HIDDEN = 32
@@ -29,45 +36,130 @@ RATE = 0.05
 Parameters = dict[str, np.ndarray]
 
 
+def ending(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Number of a word's ending, from its last letter and the one before, or EDGE."""
+    last = last.astype(np.int64)
+    return (last * 31 + np.where(before == EDGE, last, before)) % ENDINGS
+
+
+def letter_pairs(text: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Every byte with the one before it in its word, or with EDGE, as one number."""
+    before = np.concatenate([text[:1], text[:-1]])
+    before[begin] = EDGE
+    return text.astype(np.int64) * 256 + before
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): how often each word, given by its hash, occurs in all documents."""
+    """How often each word, last pair of letters and other pair of letters occurs in all documents.
+
+    The column ``kind`` is 0 for words, given by ``item``, their hash, and
+    their ``ending``; 1 for the last pairs of words; 2 for all other pairs.
+    """
+    names = ["kind", "ending", "item", "n"]
+
+    def rows(kind: int, endings: np.ndarray, items: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        columns = [np.full(len(n), kind, np.int32), endings.astype(np.int32), items.view(np.int64), n.astype(np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        added = lambda: pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "n"])
+        words, ends, times = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        pairs = np.zeros((2, 1 << 16), np.int64)
         for batch in batches:
             for _, text, offsets in text_runs(batch.column("text")):
                 text = LOWER[text]
                 begin, end, _ = word_spans(text, offsets)
-                new, n = np.unique(span_hashes(text, begin, end), return_counts=True)
-                words, at = np.unique(np.concatenate([words, new]), return_inverse=True)
-                times = np.bincount(at, np.concatenate([times, n])).astype(np.int64)
+                if not len(begin):
+                    continue
+                pair = letter_pairs(text, begin)
+                last = pair[end - 1]
+                pairs[0] += np.bincount(last, minlength=1 << 16)
+                inner = ~SPACE[text]
+                inner[end - 1] = False
+                pairs[1] += np.bincount(pair[inner], minlength=1 << 16)
+                new, at, n = np.unique(span_hashes(text, begin, end), return_index=True, return_counts=True)
+                ends = np.concatenate([ends, ending(last >> 8, last & 255)[at]])
+                words, at, to = np.unique(np.concatenate([words, new]), return_index=True, return_inverse=True)
+                ends, times = ends[at], np.bincount(to, np.concatenate([times, n])).astype(np.int64)
                 if len(words) > HELD_WORDS:
-                    yield added()
-                    words, times = words[:0], times[:0]
-        yield added()
-
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                    yield rows(0, ends, words, times)
+                    words, ends, times = words[:0], ends[:0], times[:0]
+        yield rows(0, ends, words, times)
+        for kind in (1, 2):
+            found = np.flatnonzero(pairs[kind - 1])
+            yield rows(kind, np.zeros(len(found)), found, pairs[kind - 1][found])
 
+    counts = docs.select("text").mapInArrow(count, "kind int, ending int, item long, n long")
+    return counts.groupBy("kind", "ending", "item").agg(F.sum("n").alias("n"))
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words, counted over all documents."""
-    top = word_counts(docs).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    return np.sort(top["word"].to_numpy(dtype=np.int64).view(np.uint64))
 
+def word_shares(docs: DataFrame) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """Sorted hashes of the most frequent words, and what the other words' shares of their endings follow from.
 
-def token_runs(column: pa.Array, frequent: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, tokens, offsets of the texts' tokens) for runs of texts."""
+    The latter are the hashes of up to KNOWN_WORDS words with their shares, the
+    share that each ending leaves to spelling, and the log-probabilities of the
+    last pair of letters in an ending and of a letter before another.
+    """
+    counts = materialize(word_counts(docs), "words")
+    least, held = 1, 0
+    for n, words in counts.filter("kind = 0").groupBy("n").count().orderBy(F.desc("n")).collect():
+        held += words
+        if held > KNOWN_WORDS:
+            least = n + 1
+            break
+    table = counts.filter((F.col("kind") > 0) | (F.col("n") >= least)).toArrow()
+    kind, ends, items, n = (table[x].to_numpy() for x in ("kind", "ending", "item", "n"))
+    pairs = [np.bincount(items[kind == k], n[kind == k], 1 << 16) for k in (1, 2)]
+    ends, items, n = (x[kind == 0] for x in (ends, items, n))
+    order = np.lexsort((items, -n))
+    top, rest = order[:FREQUENT], order[FREQUENT:]
+
+    codes = np.arange(1 << 16)
+    of = ending(codes >> 8, codes & 255)
+    total = np.bincount(of, pairs[0], ENDINGS) - np.bincount(ends[top], n[top], ENDINGS)
+    rest = rest[np.argsort(items[rest].view(np.uint64))]
+    shares = (n[rest] - DISCOUNT) / total[ends[rest]]
+    left = 1 - np.bincount(ends[rest], shares, ENDINGS)
+    smooth = [x + 0.1 for x in pairs]
+    last = np.log(smooth[0] / np.bincount(of, smooth[0], ENDINGS)[of])
+    before = np.log(smooth[1] / np.repeat(smooth[1].reshape(256, 256).sum(axis=1), 256))
+    return np.sort(items[top].view(np.uint64)), (items[rest].view(np.uint64), shares, left, last, before)
+
+
+def log_shares(text: np.ndarray, begin: np.ndarray, end: np.ndarray, hashes: np.ndarray, model: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Log-probability of each word among the rare words of its ending."""
+    known, shares, left, last, before = model
+    pair = letter_pairs(text, begin)
+    sums = np.concatenate([[0], np.cumsum(before[pair])])
+    final = pair[end - 1]
+    spelling = last[final] + sums[end - 1] - sums[begin]
+    # Kept above zero: rounding may leave an ending nothing, and long words have tiny probabilities.
+    spelt = np.log(np.maximum(left[ending(final >> 8, final & 255)], 1e-12)) + spelling
+    if not len(known):
+        return spelt
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    own = np.log(np.where(known[at] == hashes, shares[at], 1))
+    return np.where(known[at] == hashes, np.logaddexp(own, spelt), spelt)
+
+
+def token_runs(column: pa.Array, frequent: np.ndarray, model: tuple | None = None) -> Iterator[tuple]:
+    """(first row, tokens, offsets of the texts' tokens, log-probability of each word given its token) for runs of texts.
+
+    The last is 0 without a model of the rare words.
+    """
     for row, text, offsets in text_runs(column):
         text = LOWER[text]
         begin, end, first = word_spans(text, offsets)
         hashes = span_hashes(text, begin, end)
-        last = text[end - 1].astype(np.int64) * 31 + text[np.maximum(end - 2, begin)]
-        tokens = FREQUENT + last % (VOCABULARY - FREQUENT)
+        pair = letter_pairs(text, begin)[end - 1]
+        tokens = FREQUENT + ending(pair >> 8, pair & 255)
         if len(frequent):
             at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
             tokens = np.where(frequent[at] == hashes, at, tokens)
-        yield row, tokens, first
+        within = np.zeros(len(tokens))
+        if model is not None and len(tokens):
+            rare = tokens >= FREQUENT
+            within[rare] = log_shares(text, begin, end, hashes, model)[rare]
+        yield row, tokens, first, within
 
 
 def contexts(tokens: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -159,7 +251,7 @@ def train_round(docs: DataFrame, frequent, start: Parameters, number: int, round
         squares = {x: np.full_like(v, 1e-6) for x, v in p.items()}
         seen = 0
         for batch in batches:
-            for _, tokens, first in token_runs(batch.column("text"), words):
+            for _, tokens, first, _ in token_runs(batch.column("text"), words):
                 chosen = round_places(len(tokens), number, rounds)
                 for i in range(0, len(chosen), BATCH):
                     at = chosen[i : i + BATCH]
@@ -198,23 +290,24 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 2) -> DataFrame:
     """
     spark: SparkSession = docs.sparkSession
     docs = docs.drop("n_tokens", "log_likelihood", "mean_log_likelihood")
-    frequent = frequent_words(docs)
+    frequent, rare = word_shares(docs)
     parameters = fresh_parameters()
     for number in range(rounds):
         parameters = train_round(docs, frequent, parameters, number, rounds)
-    shared = spark.sparkContext.broadcast((frequent, parameters))
+    shared = spark.sparkContext.broadcast((frequent, rare, parameters))
 
     @F.arrow_udf("struct<n:long,total:double>")
     def score(texts: pa.Array) -> pa.Array:
-        words, p = shared.value
+        words, rare, p = shared.value
         counts, totals = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for _, tokens, first in token_runs(texts, words):
+        for _, tokens, first, within in token_runs(texts, words, rare):
             logp = np.zeros(len(tokens) + 1)
             for i in range(0, len(tokens), 8 * BATCH):
                 at = np.arange(i, min(i + 8 * BATCH, len(tokens)))
                 _, group, member = predict(p, contexts(tokens, first, at), tokens[at])
                 rows = np.arange(len(at))
                 logp[at + 1] = group[rows, tokens[at] // GROUP] + member[rows, tokens[at] % GROUP]
+            logp[1:] += within
             counts.append(np.diff(first))
             totals.append(np.diff(np.cumsum(logp)[first]))
         return pa.StructArray.from_arrays([pa.array(np.concatenate(counts)), pa.array(np.concatenate(totals))], names=["n", "total"])

@@ -16,7 +16,7 @@ from flockrank.llm.cotraining import quality_scores
 from flockrank.llm.decontamination import benchmark_matches
 from flockrank.llm.hilbert_sharding import curve_index, hilbert_shards
 from flockrank.llm.jaccard_join import near_duplicates
-from flockrank.llm.masked_lm import frequent_words, pseudo_likelihood, round_places
+from flockrank.llm.masked_lm import pseudo_likelihood, round_places, word_shares
 from flockrank.llm.perplexity import quality_rules
 from flockrank.llm.source_mixing import mix_sources, repeat_documents
 from flockrank.llm.suffix_dedup import remove_repeated_strings
@@ -227,10 +227,22 @@ def test_frequent_words_do_not_depend_on_partitions(spark):
     """A word that is rare in each of four partitions, but the most frequent one in all."""
     rows = [(" ".join([f"w{k}x{i}" for i in range(7_000)] * 2 + ["everywhere"]),) for k in range(4)]
     texts = spark.createDataFrame(rows, "text string")
-    one, four = frequent_words(texts.coalesce(1)), frequent_words(texts.repartitionByRange(4, "text"))
+    one, four = word_shares(texts.coalesce(1))[0], word_shares(texts.repartitionByRange(4, "text"))[0]
     assert len(one) == 768 and one.tolist() == four.tolist()
 
 
+def test_masked_model_tells_rare_words_from_gibberish(spark):
+    """Both texts are made up and have the same word endings; one has words that other texts hold too."""
+    draw = random.Random(4)
+    rare = list(dict.fromkeys(prose(1, 3_000).split()))
+    rare = [x for x in rare if len(x) > 5]
+    rows = [(i, " ".join(draw.sample(rare, 200))) for i in range(60)]
+    real = draw.sample(rare, 200)
+    rows += [(100, " ".join(real)), (101, " ".join("".join(draw.choice("xqzjvw") for _ in x[:-2]) + x[-2:] for x in real))]
+    found = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[100] > found[101] + 2
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
