@@ -10,8 +10,10 @@ from flockrank.llm.cotraining import quality_scores
 from flockrank.llm.decontamination import benchmark_matches
 from flockrank.llm.hilbert_sharding import hilbert_shards
 from flockrank.llm.jaccard_join import near_duplicates
+from flockrank.llm.lexical_search import search
 from flockrank.llm.masked_lm import pseudo_likelihood
 from flockrank.llm.perplexity import quality_rules
+from flockrank.llm.source_divergence import source_divergence
 from flockrank.llm.source_mixing import mix_sources
 from flockrank.llm.suffix_dedup import remove_repeated_strings
 from flockrank.llm.url_templates import url_verdicts
@@ -91,3 +93,13 @@ def cotrained_quality(spark: SparkSession, folder: str) -> DataFrame:
 def suffix_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that occur earlier."""
     return remove_repeated_strings(table(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of every language, and the terms typical of each."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The best documents for every benchmark item."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
