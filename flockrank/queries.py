@@ -18,7 +18,9 @@ from flockrank.operators import clean as clean_ops
 from flockrank.operators import cohorts as cohort_ops
 from flockrank.operators import culling, filters, kpis as kpi_ops, presets as preset_ops
 from flockrank.operators import profile, scoring, standardize, validation
+from flockrank.operators.breeding_values import sire_breeding_values as breeding_values_of
 from flockrank.operators.history import record_versions
+from flockrank.operators.matings import related_pairs
 from flockrank.operators.pedigree import pedigree_issues
 from flockrank.plans import selection
 from flockrank.plans.contract import split_by_contract
@@ -418,6 +420,18 @@ def sire_progeny_summary_by_preset(spark, d):
     return selection.sires_by_preset(_kpis(spark, d), read_presets(spark, d))
 
 
+def sire_breeding_values(spark, d, trait: str = "wt_200d", heritability: float = 0.3):
+    """Breeding value of every sire for one trait, fair across contemporary groups."""
+    return breeding_values_of(_kpis(spark, d), trait, heritability)
+
+
+def ram_mating_exclusions(spark, d, preset: str = DEFAULT_PRESET):
+    """For every surviving ram the surviving ewes too closely related to it."""
+    survivors = filters.apply_hard_filters(_kpis(spark, d), _thresholds(spark, d, preset))
+    survivors = materialize(survivors.where(F.col("sex").isin("Ram", "Ewe")).select("animal_id", "sex", "sire_id", "dam_id"), "breeders")
+    return related_pairs(survivors.where("sex = 'Ram'"), survivors.where("sex = 'Ewe'"))
+
+
 def selection_changes(spark, d, preset: str = DEFAULT_PRESET, cutoff: dt.datetime = CHANGES_SINCE):
     """What the lines received since ``cutoff`` changed in the selection."""
     chosen, uploads = _preset(spark, d, preset), _uploads(spark, d)
