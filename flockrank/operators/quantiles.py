@@ -2,21 +2,23 @@
 
 Exact quantiles are computed from a value histogram instead of sorting the
 rows: the columns are unpivoted to (column, value), counted per distinct
-value with a map-side partial aggregate, and the running count over the
-distinct values of each column locates the order statistics. Only distinct
-values ever reach one task, so a table with a billion rows but a few
-thousand distinct weights is cheap, and a value that repeats in a third of
-the rows is a single histogram row. Interpolation is linear between the two
-neighbouring order statistics at position p * (n - 1).
+value with a map-side partial aggregate, and the rows below each distinct
+value locate the order statistics. The distinct values are cut into bands
+that tasks share, so no task sorts a whole column, and a value that repeats
+in a third of the rows is a single histogram row. Interpolation is linear
+between the two neighbouring order statistics at position p * (n - 1).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flockrank.operators.running_counts import BAND_ROWS, with_rows_below
+from flockrank.stored import materialize
+
 
 def _qname(p: float) -> str:
     return "q" + f"{p:.6f}".rstrip("0").rstrip(".").replace(".", "_")
@@ -39,6 +41,7 @@ def exact_quantiles(
     columns: Sequence[str],
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
+    band_rows: int = BAND_ROWS,
 ) -> DataFrame:
     """Exact quantiles per (group..., column_name).
 
@@ -47,17 +50,14 @@ def exact_quantiles(
     by :func:`quantile_column`.
     """
     keys = [*group_cols, "column_name"]
-    hist = long_values(df, columns, group_cols).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    by_col = Window.partitionBy(*keys)
-    running = by_col.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("cum", F.sum("cnt").over(running)).withColumn("n", F.sum("cnt").over(by_col))
-    aggs = [F.max("n").alias("n")]
+    hist = materialize(long_values(df, columns, group_cols).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n")), "values")
+    hist = with_rows_below(hist, keys, "value", band_rows)
+    aggs = [F.max("total").alias("n")]
     for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        start, end = F.col("cum") - F.col("cnt"), F.col("cum") - 1
-        aggs.append(F.max(F.when((start <= lo) & (lo <= end), F.col("value"))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when((start <= hi) & (hi <= end), F.col("value"))).alias(f"_hi{i}"))
+        pos = F.lit(float(p)) * (F.col("total") - 1)
+        for name, place in (("_lo", F.floor(pos)), ("_hi", F.ceil(pos))):
+            here = (F.col("below") <= place) & (place < F.col("below") + F.col("n"))
+            aggs.append(F.max(F.when(here, F.col("value"))).alias(f"{name}{i}"))
     out = hist.groupBy(*keys).agg(*aggs)
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1)

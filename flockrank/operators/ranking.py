@@ -1,62 +1,30 @@
 """Competition rank ("ties share the best rank") without a single-task sort.
 
 A plain ``rank() over (order by score desc)`` moves every row into one task.
-Here the rank of a score is 1 + the number of rows with a strictly greater
-score, computed in pieces:
-
-1. rows are counted per distinct (group, score) with a map-side partial
-   aggregate, so heavy ties collapse to one row before any shuffle;
-2. approximate quantiles of the distinct scores cut each group into score
-   bands of similar size (any cut points are correct, they only balance);
-3. rows per band are prefix-summed across the few bands of a group, which
-   gives each band the number of rows in better bands;
-4. inside a band a window over the distinct scores adds the rows of better
-   scores of the same band;
-5. the rank of each distinct score is joined back to the rows.
-
-Only distinct scores of one band ever meet in one task.
+Here the rank of a score is 1 + the number of rows with a greater score. Rows
+are counted per distinct (group, score) with a map-side partial aggregate, so
+heavy ties collapse to one row before any shuffle; the counts are stored and
+summed over bands of scores that tasks share; and the rank of each distinct
+score is joined back to the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BANDS = 64
+from flockrank.operators.running_counts import BAND_ROWS, with_rows_below
+from flockrank.stored import materialize
 
 
-def score_ranks(
-    df: DataFrame,
-    score: str,
-    group_cols: Sequence[str] = (),
-    bands: int = DEFAULT_BANDS,
-    accuracy: int = 1000,
-) -> DataFrame:
+def score_ranks(df: DataFrame, score: str, group_cols: Sequence[str] = (), band_rows: int = BAND_ROWS) -> DataFrame:
     """(group..., score, rank) for every distinct non-null score, best = 1."""
     keys = list(group_cols)
-    distinct = df.where(F.col(score).isNotNull()).groupBy(*keys, score).agg(F.count(F.lit(1)).alias("_cnt"))
-    probs = [i / bands for i in range(1, bands)]
-    if keys:
-        edges = distinct.groupBy(*keys).agg(F.percentile_approx(score, probs, accuracy).alias("_edges"))
-        banded = distinct.join(edges, keys)
-    else:
-        edges = distinct.agg(F.percentile_approx(score, probs, accuracy).alias("_edges"))
-        banded = distinct.crossJoin(F.broadcast(edges))
-    # Band 0 holds the best scores: the band of a score is the number of cut
-    # points strictly above it, so equal scores always share a band.
-    banded = banded.withColumn(
-        "_band", F.size(F.filter(F.array_distinct("_edges"), lambda e: e > F.col(score)))
-    ).drop("_edges")
-    band_sizes = banded.groupBy(*keys, "_band").agg(F.sum("_cnt").alias("_band_rows"))
-    before = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = band_sizes.withColumn("_offset", F.coalesce(F.sum("_band_rows").over(before), F.lit(0))).drop("_band_rows")
-    within = Window.partitionBy(*keys, "_band").orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = banded.withColumn("_better", F.coalesce(F.sum("_cnt").over(within), F.lit(0)))
-    return ranked.join(offsets, [*keys, "_band"]).select(
-        *keys, score, (F.col("_offset") + F.col("_better") + 1).cast("int").alias("rank")
-    )
+    distinct = df.where(F.col(score).isNotNull()).groupBy(*keys, score).agg(F.count(F.lit(1)).alias("n"))
+    ranked = with_rows_below(materialize(distinct, "scores"), keys, score, band_rows)
+    return ranked.select(*keys, score, (F.col("total") - F.col("below") - F.col("n") + 1).cast("int").alias("rank"))
 
 
 def add_rank(
@@ -64,11 +32,13 @@ def add_rank(
     score: str,
     rank_col: str = "rank",
     group_cols: Sequence[str] = (),
-    bands: int = DEFAULT_BANDS,
+    band_rows: int = BAND_ROWS,
 ) -> DataFrame:
     """The rows with ``rank_col`` = 1 + rows of the same group with a greater score.
 
-    Rows with a null score get a null rank.
+    Rows with a null score get a null rank. ``df`` is read twice, so computed
+    scores have to come from a stored table: worked out again, a mean could
+    differ in its last digit from the score that has the rank.
     """
-    ranks = score_ranks(df, score, group_cols, bands).withColumnRenamed("rank", rank_col)
+    ranks = score_ranks(df, score, group_cols, band_rows).withColumnRenamed("rank", rank_col)
     return df.join(ranks, [*group_cols, score], "left")

@@ -76,10 +76,10 @@ def _ranks_and_culls(scored: DataFrame, group_cols=(), with_reproduction: bool =
 
     The rank tables (one row per distinct score) and the cull thresholds
     (one row per group) are each derived from the scored rows and joined
-    back once; the scored rows come from the stored indicator table, so the
-    four readers each repeat only a narrow scan, filter and projection.
+    back once, so the scored rows are stored first.
     """
     keys = list(group_cols)
+    scored = materialize(scored, "scored")
     overall = score_ranks(scored, "composite_score", keys)
     rams = score_ranks(scored.where(F.col("sex") == F.lit("Ram")), "composite_score", keys).withColumnRenamed(
         "rank", "ram_rank"
@@ -125,7 +125,7 @@ def cohort_adjusted_selection(kpis: DataFrame, preset: Preset) -> DataFrame:
     total = sum(preset.weight(c) for c in CATEGORIES)
     weights, _ = literal_weights(preset.weights)
     scored = add_composite(survivors.join(scores, "animal_id"), weights, F.lit(total))
-    rams = scored.where(F.col("sex") == "Ram")
+    rams = materialize(scored.where(F.col("sex") == "Ram"), "scored-rams")
     return add_rank(rams, "composite_score", "rank").select(
         "animal_id",
         "contemporary_group",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from weakref import WeakKeyDictionary
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,9 @@ from flockrank.operators.cohorts import assign_cohorts
 from flockrank.operators.current import current_animals
 from flockrank.operators.kpis import add_kpis
 from flockrank.schema import RECORD_COLUMNS
-from flockrank.session import run_folder
+from flockrank.stored import discard, materialize
+
+__all__ = ["animal_kpis", "clean_from_uploads", "current_from_uploads", "discard", "kpis_from_clean", "materialize", "typed_lines"]
 
 KPI_COLUMNS = (
     "adg_100_200d", "adg_200_300d", "adg_birth_200d", "cfw", "micron_score",
@@ -24,32 +24,6 @@ KPI_COLUMNS = (
 )
 ANIMAL_KPI_COLUMNS = RECORD_COLUMNS + ("contemporary_group",) + KPI_COLUMNS
 
-#: Folder of every table that ``materialize`` wrote and that is still in use.
-_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
-
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Write the table under the checkpoint folder and continue from the files.
-
-    Cuts the lineage so later stages, and recovery after a lost executor,
-    restart from stored Parquet files instead of recomputing the upstream
-    shuffles. Parquet (rather than an RDD checkpoint) is written in one job
-    and gives the optimizer real sizes for its join choices.
-    """
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    _written[stored] = path
-    return stored
-
-
-def discard(*tables: DataFrame) -> None:
-    """Delete tables that ``materialize`` returned, once nothing reads them any more."""
-    for table in tables:
-        context = table.sparkSession.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
-        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-
 
 def typed_lines(uploads: DataFrame) -> DataFrame:
     return coerce_to_schema(uploads)
@@ -71,7 +45,3 @@ def kpis_from_clean(clean: DataFrame, window_days: int = 30) -> DataFrame:
 def animal_kpis(uploads: DataFrame, window_days: int = 30, approx: bool = False) -> DataFrame:
     """Clean current animals with contemporary groups and derived indicators."""
     return kpis_from_clean(clean_from_uploads(uploads, approx=approx), window_days)
-
-
-def is_ram() -> F.Column:
-    return F.col("sex") == F.lit("Ram")

@@ -77,7 +77,7 @@ def _survivors_scored(spark, d, name=DEFAULT_PRESET):
     surv = filters.apply_hard_filters(_kpis(spark, d), filters.preset_thresholds(p))
     surv = filters.add_soft_flags(surv).transform(scoring.add_category_scores)
     weights, divisor = scoring.literal_weights(p.weights)
-    return scoring.add_composite(surv, weights, divisor)
+    return materialize(scoring.add_composite(surv, weights, divisor), "scored")
 
 
 def _full_run(spark, d, name=DEFAULT_PRESET):
@@ -394,7 +394,8 @@ def multi_preset_run(spark, d):
     rows.hint("rebalance", "preset_name").write.partitionBy("preset_name").parquet(f"{out}/runs")
     skipped = preset_ops.validate_presets(read_presets(spark, d)).where(~F.col("valid")).select("preset_name", "errors")
     skipped.write.parquet(f"{out}/skipped_presets")
-    return spark.read.parquet(f"{out}/runs").select("preset_name", *selection.RUN_COLUMNS)
+    # Names are read as text, also where all of them look like numbers.
+    return spark.read.schema(rows.schema).parquet(f"{out}/runs").select("preset_name", *selection.RUN_COLUMNS)
 
 
 def cohort_adjusted_selection(spark, d, preset: str = DEFAULT_PRESET):

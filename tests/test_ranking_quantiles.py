@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flockrank.operators.quantiles import approx_quantiles, exact_quantiles, quantile_column
 from flockrank.operators.ranking import add_rank
+from flockrank.operators.running_counts import with_rows_below
 
 
 def _scores(spark, n=3000, seed=3):
@@ -25,7 +26,7 @@ def _scores(spark, n=3000, seed=3):
 
 def test_rank_equals_window_rank(spark):
     df = _scores(spark)
-    got = {r["animal_id"]: r["rank"] for r in add_rank(df, "s", "rank", bands=7).collect()}
+    got = {r["animal_id"]: r["rank"] for r in add_rank(df, "s", "rank", band_rows=200).collect()}
     w = Window.orderBy(F.col("s").desc())
     want = {
         r["animal_id"]: (r["r"] if r["s"] is not None else None)
@@ -36,7 +37,7 @@ def test_rank_equals_window_rank(spark):
 
 def test_grouped_rank_equals_window_rank(spark):
     df = _scores(spark, seed=11)
-    got = {r["animal_id"]: r["rank"] for r in add_rank(df, "s", "rank", group_cols=["g"], bands=5).collect()}
+    got = {r["animal_id"]: r["rank"] for r in add_rank(df, "s", "rank", group_cols=["g"], band_rows=90).collect()}
     w = Window.partitionBy("g").orderBy(F.col("s").desc())
     want = {
         r["animal_id"]: (r["r"] if r["s"] is not None else None)
@@ -53,6 +54,28 @@ def test_rank_is_one_plus_strictly_better(spark):
         assert r["rank"] == 1 + sum(1 for s in scores if s > r["s"])
 
 
+def test_quantiles_of_distinct_values_in_many_bands(spark):
+    values = np.random.default_rng(1).lognormal(0, 3, 4001)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    found = exact_quantiles(spark.createDataFrame([(float(v), 1.0) for v in values], "v double, w double"), ["v", "w"], probs, band_rows=100)
+    rows = {r["column_name"]: r for r in found.collect()}
+    for p in probs:
+        assert np.isclose(rows["v"][quantile_column(p)], np.percentile(values, p * 100), rtol=1e-12)
+        assert rows["w"][quantile_column(p)] == 1.0
+
+
+def test_no_task_counts_more_than_its_band(spark):
+    counts = spark.createDataFrame([(i % 2, i * 0.5, 1 + i % 3) for i in range(3000)], "k int, v double, n long")
+    found = with_rows_below(counts, ["k"], "v", band_rows=100)
+    rows = sorted(map(tuple, found.select("k", "v", "n", "below", "total").collect()))
+    for k in (0, 1):
+        own = [r for r in rows if r[0] == k]
+        assert [r[3] for r in own] == [sum(x[2] for x in own[:i]) for i in range(len(own))]
+        assert {r[4] for r in own} == {sum(r[2] for r in own)}
+    edges = counts.approxQuantile("v", [i / 31 for i in range(1, 31)], 0.25 / 31)
+    assert max(np.histogram([r[1] for r in rows], [-1, *edges, 1e9])[0]) < 200
+
+
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     a = np.round(rng.normal(50, 10, 2001), 1)
