@@ -91,13 +91,16 @@ def coerce_to_schema(spark: SparkSession, d: str) -> DataFrame:
 
 
 def current_animals(spark: SparkSession, d: str) -> DataFrame:
-    """Latest received line per animal tag, written as the current-animal table."""
+    """Latest received line per animal tag: the stored table is loaded with the history, then newer lines are merged."""
     from flockrank.plans.current_table import merge_into_current, read_current
     from flockrank.session import run_folder
 
-    root = run_folder(spark, "current-animals")
-    merge_into_current(spark, root, _typed(spark, d))
-    return read_current(spark, root)
+    root, lines = run_folder(spark, "current-animals"), _typed(spark, d)
+    recent = F.col("received_at") >= F.lit(CHANGES_SINCE)
+    for batch in (lines.where(~recent), lines.where(recent)):
+        merge_into_current(spark, root, batch)
+    current = read_current(spark, root)
+    return lines.limit(0) if current is None else current
 
 
 # ---------------------------------------------------------------- cleaning

@@ -11,6 +11,7 @@ from flockrank.operators.current import current_animals
 from flockrank.operators.scoring import add_category_scores, add_composite, explanation, literal_weights
 from flockrank.plans.current_table import merge_into_current, read_current
 from flockrank.plans.reports import score_histogram
+from flockrank.schema import RECORD_COLUMNS
 from flockrank.sources.tables import read_uploads
 from frames import first_difference, spark_rows
 
@@ -32,6 +33,25 @@ def test_current_is_order_free_and_idempotent(spark, data_root, tmp_path):
     assert first_difference(spark_rows(read_current(spark, root)), a) is None
 
 
+def test_merge_rewrites_only_touched_parts(spark, tmp_path):
+    columns = "record_id long, animal_id string, sex string, received_at timestamp"
+    day = lambda n: dt.datetime(2024, 1, n)
+    line = lambda *rows: spark.createDataFrame(rows, columns).select(
+        *[F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in RECORD_COLUMNS]
+    )
+    root = str(tmp_path / "current")
+    assert read_current(spark, root) is None
+    merge_into_current(spark, root, line((1, "FA1B23-1", "Ewe", day(5)), (2, "FZ9X20-7", "Ram", day(5)), (3, None, "Ram", day(5))), parts=64)
+    tags = lambda: sorted((r.record_id, r.animal_id, r.sex) for r in read_current(spark, root).collect())
+    before = set(read_current(spark, root).inputFiles())
+    merge_into_current(spark, root, line((4, "FA1B23-1", "Ram", day(4)), (5, "FA1B23-2", "Ewe", day(6))))
+    assert tags() == [(1, "FA1B23-1", "Ewe"), (2, "FZ9X20-7", "Ram"), (5, "FA1B23-2", "Ewe")]
+    assert len(before & set(read_current(spark, root).inputFiles())) == 1  # the other farm's part stays as it is
+    merge_into_current(spark, root, line((6, None, "Ram", day(9))))
+    merge_into_current(spark, root, line((7, "FZ9X20-7", None, day(9))))
+    assert tags() == [(1, "FA1B23-1", "Ewe"), (5, "FA1B23-2", "Ewe"), (7, "FZ9X20-7", None)]
+
+
 def test_latest_line_wins_whole(spark):
     t0 = dt.datetime(2024, 1, 1)
     rows = [
