@@ -16,6 +16,7 @@ from flockrank.functions.numeric import clamp, null_if_negative
 from flockrank.functions.text import first_upper_rest_lower, strip_ws
 from flockrank.operators.quantiles import quantile_column, quantiles, wide_quantiles
 from flockrank.schema import SEX_SYNONYMS, WEIGHT_FIELDS, WINSORIZED_FIELDS
+from flockrank.stored import materialize
 
 Q1, Q3 = 0.25, 0.75
 
@@ -103,8 +104,10 @@ def winsorize(
     """Clip each column to its whole-table 1.5 IQR fences; nulls stay null.
 
     The fences are one row (two numbers per column), so joining them to the
-    table is a broadcast of a single row whatever the table size.
+    table is a broadcast of a single row whatever the table size. The rows are
+    read for the fences and again to be clipped, so they are stored first.
     """
+    df = materialize(df, "unclipped")
     fences = _wide_fences(iqr_fences(df, columns, approx=approx), columns)
     joined = df.crossJoin(F.broadcast(fences))
     clipped = {}
@@ -123,6 +126,7 @@ def winsorize(
 
 def outlier_report(df: DataFrame, columns: Sequence[str] = WINSORIZED_FIELDS) -> DataFrame:
     """Per winsorized column: q1, q3, fences and the number of values outside them."""
+    df = materialize(df.select(*columns), "unclipped")
     fences = iqr_fences(df, columns)
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
     fences = names.join(F.broadcast(fences), "column_name", "left")

@@ -8,7 +8,7 @@ from math import inf
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BAND_ROWS = 100_000
+BAND_ROWS = 1_000_000
 
 
 def with_rows_below(counts: DataFrame, keys: Sequence[str], value: str, band_rows: int = BAND_ROWS) -> DataFrame:

@@ -30,6 +30,7 @@ from flockrank.operators.filters import (
     preset_thresholds,
 )
 from flockrank.operators.presets import Preset, checked_broadcast, valid_presets
+from flockrank.operators.quantiles import long_values
 from flockrank.operators.ranking import add_rank, score_ranks
 from flockrank.operators.scoring import (
     add_category_scores,
@@ -43,7 +44,7 @@ from flockrank.operators.scoring import (
 )
 from flockrank.operators.standardize import category_scores_from_std, standardize
 from flockrank.plans.stages import materialize
-from flockrank.schema import CATEGORIES
+from flockrank.schema import CATEGORIES, STD_TRAITS
 
 RUN_COLUMNS = (
     "animal_id", "sex", "contemporary_group", "composite_score", "rank",
@@ -158,6 +159,30 @@ def multi_preset_selection(kpis: DataFrame, presets: DataFrame) -> DataFrame:
     return out.select("preset_name", *RUN_COLUMNS)
 
 
+def trait_gains(kpis: DataFrame, runs: DataFrame, presets: DataFrame, traits: Sequence[str] = STD_TRAITS) -> DataFrame:
+    """Means of every trait over all rams and over the rams that each preset selects.
+
+    ``gain`` is their difference in standard deviations of all rams; traits
+    where less is better are not turned round. Every preset has a row for every
+    trait, also when it selects no ram. The rams are summed once for all
+    presets; each run adds its few selected ones.
+    """
+    chosen = runs.where("selection_recommended").select("preset_name", "animal_id")
+    rams = kpis.where(F.col("sex") == "Ram").select("animal_id", *traits)
+    long = long_values(rams, traits, ["animal_id"]).withColumnRenamed("column_name", "trait")
+    of_all = long.groupBy("trait").agg(
+        F.avg("value").alias("mean_all"), F.stddev_samp("value").alias("_sd"), (F.min("value") < F.max("value")).alias("_differ")
+    )
+    of_chosen = long.join(chosen, "animal_id").groupBy("preset_name", "trait").agg(
+        F.count("*").alias("selected"), F.avg("value").alias("mean_selected")
+    )
+    rows = presets.select("preset_name", F.explode(F.array(*map(F.lit, traits))).alias("trait"))
+    gain = F.when(F.col("_differ"), (F.col("mean_selected") - F.col("mean_all")) / F.col("_sd"))
+    return rows.join(of_all, "trait", "left").join(of_chosen, ["preset_name", "trait"], "left").select(
+        "preset_name", "trait", F.coalesce("selected", F.lit(0)).alias("selected"), "mean_all", "mean_selected", gain.alias("gain")
+    )
+
+
 def sire_summary(scored: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Sires ranked by the mean composite score of their progeny, within each group.
 

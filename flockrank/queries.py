@@ -19,6 +19,7 @@ from flockrank.operators import cohorts as cohort_ops
 from flockrank.operators import culling, filters, kpis as kpi_ops, presets as preset_ops
 from flockrank.operators import profile, scoring, standardize, validation
 from flockrank.operators.breeding_values import sire_breeding_values as breeding_values_of
+from flockrank.operators.forecast import linear_forecast
 from flockrank.operators.history import record_versions
 from flockrank.operators.matings import related_pairs
 from flockrank.operators.pedigree import pedigree_issues
@@ -32,6 +33,7 @@ from flockrank.plans.stages import (
     materialize,
     typed_lines,
 )
+from flockrank.plans.withdrawal import withdraw_files
 from flockrank.schema import CATEGORIES, WINSORIZED_FIELDS
 from flockrank.sources.routing import format_routing
 from flockrank.sources.tables import read_presets, read_upload_files, read_uploads, read_weighings
@@ -436,6 +438,30 @@ def ram_mating_exclusions(spark, d, preset: str = DEFAULT_PRESET):
     return related_pairs(survivors.where("sex = 'Ram'"), survivors.where("sex = 'Ewe'"))
 
 
+def preset_trait_gains(spark, d):
+    """What each preset's selection gains or gives up in every trait, against all rams."""
+    kpis, presets = _kpis(spark, d), read_presets(spark, d)
+    return selection.trait_gains(kpis, selection.multi_preset_selection(kpis, presets), preset_ops.valid_presets(presets))
+
+
+def weight_forecast(spark, d):
+    """Expected 300-day weight of every animal from what is known at 100 and at 200 days."""
+    animals = materialize(_clean(spark, d).select("animal_id", "wt_birth", "wt_100d", "wt_wean", "wt_200d", "wt_300d"))
+    weighed = animals.dropna(subset=["wt_100d", "wt_200d", "wt_300d"])  # both forecasts learn from the same animals
+    early = linear_forecast(weighed, "wt_300d", ["wt_100d"], ["wt_birth"])
+    late = linear_forecast(weighed, "wt_300d", ["wt_100d", "wt_200d"], ["wt_birth", "wt_wean"])
+    unknown = F.lit(None).cast("double")
+    return animals.where(F.col("wt_100d").isNotNull()).select(
+        "animal_id", "wt_300d", (unknown if early is None else early).alias("from_100d"), (unknown if late is None else late).alias("from_200d")
+    )
+
+
+def withdraw_uploads(spark, d, file_ids: list[int] | None = None):
+    """Animals whose record goes or falls back once faulty files are withdrawn (default: files with a wrong line count)."""
+    files = declared_row_mismatch(spark, d) if file_ids is None else spark.createDataFrame([(i,) for i in file_ids], "file_id long")
+    return withdraw_files(_typed(spark, d), files)[1]
+
+
 def selection_changes(spark, d, preset: str = DEFAULT_PRESET, cutoff: dt.datetime = CHANGES_SINCE):
     """What the lines received since ``cutoff`` changed in the selection."""
     chosen, uploads = _preset(spark, d, preset), _uploads(spark, d)
