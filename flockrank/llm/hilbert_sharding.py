@@ -18,26 +18,32 @@ DIMENSIONS = ("lang", "source", "n_chars")
 BITS = 5
 
 
-def sort_code(name: str, kind: T.DataType) -> Column:
-    """A number that grows with the value: strings by their first seven bytes."""
-    if isinstance(kind, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(F.col(name), "utf-8"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def string_edges(df: DataFrame, name: str, steps: int, tie_breakers: tuple[str, ...]) -> list[str]:
+    """Up to ``steps`` values that cut the rows, sorted by one text column, into runs of equal length.
+
+    The rows are sorted with their tie breakers, so that a value with a third
+    of all rows is shared by several tasks.
+    """
+    order = list(dict.fromkeys([name, *tie_breakers]))
+    placed = with_positions(df.select(*order).dropna(subset=[name]), list(map(F.col, order)), "_place", "_rows")
+    cuts = placed.filter("_place > 0").filter(f"(_place * {steps}) div _rows > ((_place - 1) * {steps}) div _rows")
+    return sorted((row[0] for row in cuts.select(name).distinct().collect()), key=str.encode)
 
 
-def levels(df: DataFrame, dimensions: tuple[str, ...], bits: int) -> list[Column]:
-    """Quantise each dimension into 2**bits levels of about equal row counts."""
-    codes = [sort_code(d, df.schema[d].dataType) for d in dimensions]
+def levels(df: DataFrame, dimensions: tuple[str, ...], bits: int, tie_breakers: tuple[str, ...]) -> list[Column]:
+    """Quantise each dimension into at most 2**bits levels of about equal row counts."""
     steps = 1 << bits
+    numbers = [d for d in dimensions if not isinstance(df.schema[d].dataType, T.StringType)]
     shares = [i / steps for i in range(1, steps)]
-    edges = df.agg(*[F.percentile_approx(c, shares, 10_000).alias(f"e{i}") for i, c in enumerate(codes)]).first()
-    found = []
-    for code, cuts in zip(codes, edges, strict=True):
-        cuts = F.array(*[F.lit(float(x)) for x in cuts or [0.0]])
-        above = F.size(F.filter(cuts, lambda e, code=code: e < code))
-        found.append(F.when(code.isNull(), 0).otherwise(above).cast("long"))
-    return found
+    edges = df.agg(F.lit(0), *[F.percentile_approx(F.col(d).cast("double"), shares, 10_000).alias(d) for d in numbers]).first().asDict()
+
+    def level(name: str) -> Column:
+        value = F.col(name).cast("double") if name in numbers else F.col(name)
+        cuts = edges[name] if name in numbers else string_edges(df, name, steps, tie_breakers)
+        reached = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda edge: edge <= value)) if cuts else F.lit(0)
+        return F.when(value.isNull(), 0).otherwise(reached).cast("long")
+
+    return [level(name) for name in dimensions]
 
 
 def named(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -109,7 +115,7 @@ def hilbert_shards(
     shards stay empty. Columns named shard or slot in the input are replaced.
     """
     docs = docs.drop("shard", "slot")
-    keyed = docs.withColumn("_curve", curve_index(levels(docs, dimensions, bits), bits))
+    keyed = docs.withColumn("_curve", curve_index(levels(docs, dimensions, bits, tie_breakers), bits))
     placed = with_positions(keyed, [F.col("_curve"), *map(F.col, tie_breakers)], "_position", "_rows")
     shard = F.expr(f"(_position * {n_shards}) div _rows")
     first = F.expr(f"(_shard * _rows + {n_shards - 1}) div {n_shards}")

@@ -14,7 +14,7 @@ from flockrank.llm.chunk_dedup import remove_repeated_chunks
 from flockrank.llm.components import connected_components
 from flockrank.llm.cotraining import quality_scores
 from flockrank.llm.decontamination import benchmark_matches
-from flockrank.llm.hilbert_sharding import curve_index, hilbert_shards
+from flockrank.llm.hilbert_sharding import curve_index, hilbert_shards, levels
 from flockrank.llm.jaccard_join import near_duplicates
 from flockrank.llm.masked_lm import pseudo_likelihood, round_places, word_shares
 from flockrank.llm.perplexity import quality_rules
@@ -243,6 +243,41 @@ def test_masked_model_tells_rare_words_from_gibberish(spark):
     assert found[100] > found[101] + 2
 
 
+def test_shards_cover_narrow_ranges(spark):
+    """Each of 8 shards holds a small part of the pairs of language and length that occur."""
+    rows = [(i, "abcdefgh"[i % 8], i * 7919 % 4096) for i in range(4096)]
+    placed = hilbert_shards(spark.createDataFrame(rows, "doc_id long, lang string, n_chars long"), 8, ("lang", "n_chars"))
+    boxes = placed.groupBy("shard").agg(F.count_distinct("lang").alias("langs"), (F.max("n_chars") - F.min("n_chars")).alias("span")).collect()
+    assert len(boxes) == 8 and sum(b.langs * b.span for b in boxes) < 0.4 * 8 * 8 * 4096
+
+
+def test_long_common_starts_are_told_apart(spark):
+    rows = [(i, f"https://crawl.example/part_{'abc'[i % 3]}", None if i % 5 else "de") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string")
+    level, lang = levels(docs, ("source", "lang"), 5, ("doc_id",))
+    found = {(r.source, r.level) for r in docs.select("source", level.alias("level")).collect()}
+    assert len(found) == 3 and [x for _, x in sorted(found)] == sorted({x for _, x in found})
+    assert {r[0] for r in docs.where("lang is null").select(lang).collect()} == {0}
+
+
+@pytest.mark.parametrize("rows", [200, 0])
+def test_pipeline_takes_columns_of_any_name(spark, tmp_path, rows):
+    """Made-up documents whose further columns have the names that the stages add; nulls and repeated rows among them."""
+    texts = [prose(i, 80 + i % 50) for i in range(rows)]
+    made = [(i, t, ("en", None)[i % 9 == 0], ("a", "b", None)[i % 3], len(t), i, None, f"k{i}") for i, t in enumerate(texts)]
+    made += (made[:4] + [(None, None, None, None, None, None, None, None)]) * bool(rows)
+    names = "doc_id long, text string, lang string, source string, n_chars long, size long, n_words string, kept string"
+    spark.createDataFrame(made, names).write.parquet(f"{tmp_path}/documents.parquet")
+    leaked = " ".join(texts[7].split()[5:60]) if rows else prose(0, 50)
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns[:8] == [x.split()[0] for x in names.split(", ")] and {*result.columns[8:]} == {"slot", "shard"}
+    found = result.collect()
+    given = {r[0]: r for r in made}
+    assert all(tuple(r)[:8] == given[r.doc_id] for r in found)
+    assert bool(found) == bool(rows) and 7 not in {r.doc_id for r in found}
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
