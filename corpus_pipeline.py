@@ -6,6 +6,9 @@ Every stage reads what the one before has kept and returns the columns of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +19,33 @@ from flockrank.llm.perplexity import quality_rules
 from flockrank.llm.source_mixing import mix_sources, repeat_documents
 from flockrank.plans.stages import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: The columns of documents that the stages read.
+READ = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def apart(stage: Stage) -> Stage:
+    """The stage with input columns that it does not read out of the way of those that it adds.
+
+    They get names of their own meanwhile, so a table may have columns of any names.
+    """
+
+    @wraps(stage)
+    def run_apart(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        away = {name: f"_given_{i}" for i, name in enumerate(docs.columns) if name not in READ}
+        result = stage(spark, docs.withColumnsRenamed(away), folder)
+        return result.withColumnsRenamed({new: name for name, new in away.items()})
+
+    return run_apart
+
 
+@apart
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the word rules and lie in the perplexity band of their language."""
     return quality_rules(docs, columns=tuple(docs.columns)).filter("kept").select(*docs.columns)
 
 
+@apart
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each component of similar documents: that with the smallest id.
 
@@ -42,11 +66,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return matched.filter("_n = 1").unionByName(repeated).select(*docs.columns)
 
 
+@apart
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     return docs.filter(F.size(benchmark_matches(spark.read.parquet(f"{folder}/benchmark.parquet"))) == 0)
 
 
+@apart
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or thinned so that their sources reach their target sizes."""
     return repeat_documents(mix_sources(docs)).select(*docs.columns)
