@@ -140,10 +140,10 @@ def source_divergence(docs: DataFrame) -> DataFrame:
         totals[row.lang][row.source] = row.n
     kept = {row.lang: row.n for row in vocabulary.groupBy("lang").agg(F.count("*").alias("n")).collect()}
 
-    order = ["lang", "counts", "term"]
+    # The ranges are told from the first counts only: Spark samples them through its driver.
     rows = materialize(
-        vocabulary.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        vocabulary.repartitionByRange("lang", F.slice("counts", 1, 2), "term")
+        .sortWithinPartitions("lang", "counts", "term")
         .mapInArrow(block_distances(dict(totals), kept), "lang string, source string, part string, item string, value long"),
         "distances",
     )
