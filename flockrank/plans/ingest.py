@@ -59,10 +59,6 @@ def typed_columns() -> list:
     return out
 
 
-def ingest_result(classified: DataFrame) -> DataFrame:
-    return classified.select(*INGEST_COLUMNS)
-
-
 def write_ingest(spark: SparkSession, uploads: DataFrame, files: DataFrame, out: str, as_of: dt.date = DEFAULT_AS_OF) -> dict[str, str]:
     """Write the ingest tables under ``out`` and return their paths.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flockrank.operators.clean import clean_animals
 from flockrank.operators.coerce import coerce_to_schema

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,9 +57,3 @@ def run_folder(spark: SparkSession, label: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used with ``os`` calls."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(os.path.dirname(p) or ".", exist_ok=True)
