@@ -40,7 +40,6 @@ def main(argv=None) -> int:
             from flockrank.operators.presets import load_preset
             from flockrank.plans import selection
             from flockrank.plans.export import write_selection_outputs
-            from flockrank.plans.reports import run_summary_of
             from flockrank.plans.stages import animal_kpis, current_from_uploads, materialize
             from flockrank.sources.tables import read_presets, read_uploads
 

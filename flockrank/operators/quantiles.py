@@ -94,20 +94,3 @@ def quantiles(df, columns, probs, group_cols=(), approx: bool = False, accuracy:
     if approx:
         return approx_quantiles(df, columns, probs, group_cols, accuracy)
     return exact_quantiles(df, columns, probs, group_cols)
-
-
-def wide_quantiles(long_q: DataFrame, columns: Sequence[str], probs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
-    """Pivot per-column quantile rows into one row per group: ``{column}_{q}`` columns.
-
-    The pivot values are the known column names, so no extra job is run to
-    discover them; a column without values gives nulls.
-    """
-    aggs = []
-    for c in columns:
-        for p in probs:
-            q = quantile_column(p)
-            aggs.append(F.max(F.when(F.col("column_name") == c, F.col(q))).alias(f"{c}_{q}"))
-        aggs.append(F.max(F.when(F.col("column_name") == c, F.col("n"))).alias(f"{c}_n"))
-    if group_cols:
-        return long_q.groupBy(*group_cols).agg(*aggs)
-    return long_q.agg(*aggs)
