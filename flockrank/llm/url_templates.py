@@ -1,8 +1,8 @@
 """Allow or block pages by their url: given rules first, then learned path templates.
 
-The paths of a host form a tree. Segments that few pages share, such as numbers
-and titles, become wildcards; branches whose labels do not differ from those of
-their siblings are merged. What remains are templates, judged by the labels of
+The paths of a host form a tree. Branches whose labels do not differ from those
+of their siblings are merged, and among them segments that few pages share, such
+as numbers and titles, become wildcards. What remains are templates, judged by the labels of
 the pages that the rules decide.
 """
 
@@ -35,22 +35,23 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def template_step(pages: DataFrame, level: int, least_share: float, z: float) -> DataFrame:
     """Extend every page's template by its segment at one level of the tree.
 
-    A segment held by less than ``least_share`` of the pages below its parent
-    becomes ``*``. One whose share of blocked pages lies within ``z`` standard
-    errors of its siblings' share becomes ``~``, the merged branch.
+    A segment whose share of blocked pages lies more than ``z`` standard errors
+    from its siblings' share stays. Of the others, those held by less than
+    ``least_share`` of the pages below their parent become ``*``, the rest
+    ``~``, the merged branch. One blocked and one allowed page are added to both
+    sides of the comparison, so a single labelled page never sets a segment apart.
     """
     segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
     at = pages.withColumn("segment", segment)
     branches = at.groupBy("host", "template", "segment").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     parents = branches.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good"))
     own, others = F.col("bad") + F.col("good"), F.col("all_bad") + F.col("all_good") - F.col("bad") - F.col("good")
-    share = F.col("all_bad") / (F.col("all_bad") + F.col("all_good"))
-    error = F.sqrt(share * (1 - share) * (1 / own + 1 / others))
-    apart = F.abs(F.col("bad") / own - (F.col("all_bad") - F.col("bad")) / others) > z * error
+    share, rest = (F.col("bad") + 1) / (own + 2), (F.col("all_bad") - F.col("bad") + 1) / (others + 2)
+    error = F.sqrt(share * (1 - share) / (own + 2) + rest * (1 - rest) / (others + 2))
     kind = (
         F.when(F.col("segment") == "", "")
+        .when((own > 0) & (others > 0) & (F.abs(share - rest) > z * error), F.col("segment"))
         .when(F.col("n") < least_share * F.col("all_n"), "*")
-        .when((own > 0) & (others > 0) & apart, F.col("segment"))
         .otherwise("~")
     )
     named = branches.join(parents, ["host", "template"]).select("host", "template", "segment", kind.alias("kind"))
@@ -59,7 +60,7 @@ def template_step(pages: DataFrame, level: int, least_share: float, z: float) ->
 
 
 def url_verdicts(
-    pages: DataFrame, rules: dict[str, str], depth: int = 6, least_share: float = 0.05, z: float = 2.0, weight: float = 4.0
+    pages: DataFrame, rules: dict[str, str], depth: int = 6, least_share: float = 0.05, z: float = 2.5, weight: float = 4.0
 ) -> DataFrame:
     """Add host, path, rule and verdict (allow or block) to every page.
 
