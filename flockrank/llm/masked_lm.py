@@ -95,18 +95,20 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def word_shares(docs: DataFrame) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
     """Sorted hashes of the most frequent words, and what the other words' shares of their endings follow from.
 
-    The latter are the hashes of up to KNOWN_WORDS words with their shares, the
+    The latter are the hashes of about KNOWN_WORDS words, or all if fewer, with their shares, the
     share that each ending leaves to spelling, and the log-probabilities of the
     last pair of letters in an ending and of a letter before another.
     """
     counts = materialize(word_counts(docs), "words")
-    least, held = 1, 0
+    known, held = F.lit(True), 0
     for n, words in counts.filter("kind = 0").groupBy("n").count().orderBy(F.desc("n")).collect():
-        held += words
-        if held > KNOWN_WORDS:
-            least = n + 1
+        if held + words > KNOWN_WORDS:
+            # Of the words that tie here, those with the lowest hashes fill the places left.
+            highest = int((KNOWN_WORDS - held) / words * 2**64) - 2**63
+            known = (F.col("n") > n) | ((F.col("n") == n) & (F.col("item") < highest))
             break
-    table = counts.filter((F.col("kind") > 0) | (F.col("n") >= least)).toArrow()
+        held += words
+    table = counts.filter((F.col("kind") > 0) | known).toArrow()
     kind, ends, items, n = (table[x].to_numpy() for x in ("kind", "ending", "item", "n"))
     pairs = [np.bincount(items[kind == k], n[kind == k], 1 << 16) for k in (1, 2)]
     ends, items, n = (x[kind == 0] for x in (ends, items, n))
