@@ -54,7 +54,8 @@ def page_features(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def hash_of(value: str) -> int:
-    number = np.frombuffer(value.encode()[:64].ljust(64, b"\0"), np.uint64)
+    data = value.encode()
+    number = np.frombuffer(data.ljust(max(-len(data) // 64 * -64, 64), b"\0"), np.uint64)
     total = np.zeros(1, np.uint64)
     for x in number:
         total = mix(total ^ x)
