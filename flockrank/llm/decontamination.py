@@ -19,6 +19,7 @@ from flockrank.llm.words import LOWER, SPACE, text_runs
 
 Q = 12
 WINDOW = 100
+STEP = 25  # bytes from one window to the next
 EDIT_SHARE = 0.05
 FOLD = np.where(SPACE, np.uint8(32), LOWER)
 BAND = 2 * (int(WINDOW * EDIT_SHARE) + 1)
@@ -49,6 +50,11 @@ def qgrams(text: np.ndarray) -> np.ndarray:
     return (whole ^ (whole >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
 
 
+def allowed_edits(lengths: np.ndarray) -> np.ndarray:
+    """Edits that a window may have; of a short one, no more than leave a q-gram whole."""
+    return np.minimum((lengths * EDIT_SHARE).astype(np.int64), lengths // Q - 1)
+
+
 @dataclass
 class WindowIndex:
     """Windows of a block of the benchmark, with the places of every q-gram in them."""
@@ -84,11 +90,11 @@ class WindowIndex:
 
 
 def windows_of(item: int, text: str) -> list[tuple[int, bytes]]:
-    """Overlapping windows that cover a benchmark text; none where it is shorter than half a window."""
+    """Overlapping windows that cover a benchmark text; none where it is shorter than a q-gram."""
     data = folded(np.frombuffer(text.strip().encode(), np.uint8)).tobytes()
     if len(data) <= WINDOW:
-        return [(item, data)] if len(data) >= WINDOW // 2 else []
-    starts = [*range(0, len(data) - WINDOW, WINDOW // 2), len(data) - WINDOW]
+        return [(item, data)] if len(data) >= Q else []
+    starts = [*range(0, len(data) - WINDOW, STEP), len(data) - WINDOW]
     return [(item, data[x : x + WINDOW]) for x in starts]
 
 
@@ -105,8 +111,7 @@ def likely_bands(index: WindowIndex, text: np.ndarray, offsets: np.ndarray) -> t
     window = index.window[entry]
     diagonal = places - index.offset[entry] + WINDOW  # never negative
     document = np.searchsorted(offsets, places, "right") - 1
-    edits = (index.lengths * EDIT_SHARE).astype(np.int64)
-    needed = np.maximum(index.lengths + 1 - Q * (edits + 1), 1)
+    needed = index.lengths + 1 - Q * (allowed_edits(index.lengths) + 1)
     found = []
     for shift in (0, BAND // 2):
         rows = np.stack([document, window, (diagonal + shift) // BAND])
@@ -150,7 +155,7 @@ def text_matches(index: WindowIndex, column: pa.Array) -> pa.Array:
         for at in range(0, len(bands[0]), 4096):
             document, window, start = (x[at : at + 4096] for x in bands)
             edits, ends = banded_edits(index, text, offsets, document, window, start)
-            good = np.flatnonzero(edits <= index.lengths[window] * EDIT_SHARE)
+            good = np.flatnonzero(edits <= allowed_edits(index.lengths[window]))
             for i in good.tolist():
                 end = int(ends[i] - offsets[document[i]])
                 begin, item = max(end - int(index.lengths[window[i]]), 0), int(index.items[window[i]])
@@ -165,9 +170,11 @@ def benchmark_matches(benchmark: DataFrame, text: str = "text") -> Column:
     """Column of the benchmark regions found in a text (see ``MATCHES``), empty for null and clean texts.
 
     Upper and lower case, and kinds of white space, count as equal. Of a
-    benchmark text, any 150 bytes in a row are found when at most 5% are
-    edited; benchmark texts below 50 bytes are too short to tell. The benchmark
-    goes through the driver and to the tasks in blocks of bounded size.
+    benchmark text, any 125 bytes in a row are found when at most 5% are
+    edited. Shorter benchmark texts are found as a whole; those below 12 bytes,
+    a word or two, are too short to tell. Texts of any length are searched to
+    their end, and repeated rows alike. The benchmark goes through the driver
+    and to the tasks in blocks of bounded size.
     """
     context = benchmark.sparkSession.sparkContext
     found, block = [], []
