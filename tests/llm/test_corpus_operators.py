@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from flockrank.llm.chunk_dedup import remove_repeated_chunks
 from flockrank.llm.components import connected_components
-from flockrank.llm.cotraining import quality_scores
+from flockrank.llm.cotraining import hash_of, quality_scores
 from flockrank.llm.decontamination import benchmark_matches
 from flockrank.llm.hilbert_sharding import curve_index, hilbert_shards, levels
 from flockrank.llm.jaccard_join import near_duplicates
@@ -123,6 +123,18 @@ def test_benchmark_passages_are_found_with_edits(spark, docs):
     assert docs.filter(F.size(benchmark_matches(benchmark.limit(0))) > 0).count() == 0
 
 
+def test_short_questions_and_excerpts_are_found(spark):
+    """Questions and passages made up for the test; every excerpt of 125 bytes is found, wherever it begins."""
+    passage = prose(7_001, 120).encode()[:400].decode()
+    items = [(1, "What is the capital of Freedonia?"), (2, passage), (3, "Who am I?"), (4, "How old is the sea?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(0, f"{prose(1, 40)} what is the capitol of freedonia? {prose(2, 40)}"), (1, f"{prose(3, 9_000)} How old is\nthe sea?")]
+    rows += [(2, f"{prose(4, 90)} what is the price of a ticket? who am i? {prose(5, 90)}")]
+    rows += [(10 + i, f"{prose(8 + i, 30)} {passage[i : i + 125]} {prose(500 + i, 30)}") for i in range(0, 275, 7)]
+    found = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", benchmark_matches(benchmark).alias("m")).collect()
+    assert {r.doc_id: [x.item_id for x in r.m] for r in found} == {0: [1], 1: [4], 2: [], **{i: [2] for i, _ in rows[3:]}}
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(512).selectExpr("id % 8 x", "id div 8 % 8 y", "id div 64 z")
     rows = cells.withColumn("h", curve_index([F.col(c) for c in "xyz"], 3)).orderBy("h").collect()
@@ -149,6 +161,21 @@ def test_mix_reaches_its_targets(spark, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_few_long_documents_do_not_miss_the_target(spark):
+    """Sources of 40 documents, some very long, a source without words, and a blank table; reruns draw alike."""
+    draw = random.Random(6)
+    rows = [(i, "w " * int(4 ** draw.uniform(0, 6)), f"s{i % 9}") for i in range(360)] + [(900, " ", "t"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mix_sources(docs).collect()
+    again = mix_sources(docs.repartition(5, "text")).collect()
+    assert sorted((r.doc_id or -1, r.copies) for r in found) == sorted((r.doc_id or -1, r.copies) for r in again)
+    for source in {r.source for r in found}:
+        own = [r for r in found if r.source == source]
+        assert sum(r.size for r in own) == own[0].source_size
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= max(r.size for r in own)
+        assert {r.copies - int(own[0].target / max(own[0].source_size, 1)) for r in own} <= {0, 1}
+
+
 def covered(rows, length):
     """Bytes under strings of ``length`` that start earlier, by document."""
     seen, marks = set(), {}
@@ -197,6 +224,19 @@ def test_url_rules_and_templates(spark):
     assert url_verdicts(pages, rules).count() == len(bad + good + odd) and url_verdicts(pages.limit(0), rules).count() == 0
 
 
+def test_small_sections_keep_their_own_labels(spark):
+    """25 equal sections with labelled and undecided pages; all labels of five sections are blocked."""
+    pages = [(s * 100 + i, f"http://a.net/part{s}/{'xy'[i % 2]}{i}") for s in range(25) for i in range(40)]
+    rules = {f"a.net/part{s}/x": "block" if s % 5 == 0 else "allow" for s in range(25)}
+    found = url_verdicts(spark.createDataFrame(pages, "page_id long, url string"), rules).collect()
+    assert all(r.verdict == ("block" if r.page_id // 100 % 5 == 0 else "allow") for r in found)
+
+
+def test_names_with_equal_starts_are_different_features():
+    long = "source=https://crawl.example/" + "a" * 60
+    assert len({hash_of(long + x) for x in ("", "b", "c", "b" * 64)}) == 4
+
+
 def test_cotraining_finds_marked_documents(spark, docs, empty):
     rows = [(i, prose(i, 80) + (" grunk snarf" if i % 4 == 0 else ""), "en", f"s{i % 4 == 0}" if i % 5 else "s", 0) for i in range(800)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
@@ -231,6 +271,12 @@ def test_frequent_words_do_not_depend_on_partitions(spark):
     assert len(one) == 768 and one.tolist() == four.tolist()
 
 
+def test_words_that_all_tie_are_known(spark):
+    texts = spark.range(140).selectExpr("array_join(transform(sequence(0, 999), x -> concat('w', id, 'x', x)), ' ') text")
+    frequent, (known, *_) = word_shares(texts)
+    assert len(frequent) == 768 and 130_000 < len(known) + 768 <= 131_500
+
+
 def test_masked_model_tells_rare_words_from_gibberish(spark):
     """Both texts are made up and have the same word endings; one has words that other texts hold too."""
     draw = random.Random(4)
