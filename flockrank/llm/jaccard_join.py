@@ -7,7 +7,8 @@ overlap of a pair is counted in each fragment by itself and summed.
 Only classes of equal n-gram sets take part, so copies cost nothing, and the
 join looks for what connects documents: each set is first compared with the
 set it meets most often; after that only n-grams that occur in different
-components count, and only sets made up of such n-grams are compared further.
+components count, and only sets made up of such n-grams are compared further,
+turn by turn with a few partners each, and in the end with all that are left.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockrank.llm.components import connected_components
@@ -35,6 +36,9 @@ FRAGMENTS = 4
 BROADCAST_ROWS = 2_000_000
 #: N-gram lists with up to this many n-grams in all (16 MB) are sent to every task.
 BROADCAST_NGRAMS = 2_000_000
+#: Sets are compared with so many partners at a time, as long as more than this part of the pairs are linked.
+PARTNERS = 32
+LINKING_SHARE = 0.01
 
 
 def ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -190,6 +194,35 @@ def with_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
     return placed.select("gram", "set", F.coalesce("component", "set").alias("part"))
 
 
+def bounded(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(gram, set, part, after, size) of the rare n-grams; ``after`` counts those from here on that occur in other parts."""
+    columns = ["gram", "set", "part", "after", "size"]
+    return rows.filter("rare").withColumn("after", F.col("common") - F.col("place") + 1).select(*columns[:-1]).join(sizes, "set").select(*columns)
+
+
+def may_link(after_a: str, after_b: str, size_a: str, size_b: str, percent: int) -> Column:
+    """Whether two sets can be similar enough if they share only n-grams from this one on."""
+    most = F.least(after_a, after_b)
+    return 100 * most >= percent * (F.col(size_a) + F.col(size_b) - most)
+
+
+def next_partners(rows: DataFrame, sizes: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Up to PARTNERS pairs (a, b) for every set, with likely partners from other parts; each turn draws others.
+
+    At each n-gram up to PARTNERS sets, drawn by hash, stand for all that hold it,
+    so what a set is compared with does not grow with the number of sets like it.
+    """
+    sized = bounded(rows, sizes)
+    draw = F.xxhash64(F.lit(turn), "gram", "set")
+    slots = sized.groupBy("gram", F.pmod(draw, F.lit(PARTNERS)).alias("slot")).agg(F.max(F.struct(draw.alias("draw"), "set", "part", "after", "size")).alias("of"))
+    drawn = slots.select("gram", *[F.col(f"of.{x}").alias(f"{x}_b") for x in ("set", "part", "after", "size")])
+    met = sized.join(drawn, "gram").filter(F.col("part") != F.col("part_b")).filter(may_link("after", "after_b", "size", "size_b", percent))
+    often = met.groupBy("set", "set_b").agg(F.count("*").alias("n"))
+    first = Window.partitionBy("set").orderBy(F.desc("n"), F.xxhash64(F.lit(turn), "set", "set_b"))
+    best = often.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= PARTNERS)
+    return best.select(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).distinct()
+
+
 def open_pairs(rows: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) from different parts that meet at a rare n-gram and may be similar enough.
 
@@ -197,11 +230,9 @@ def open_pairs(rows: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     that occur in other parts; the pair is formed only where these suffice. Sets
     with too much of their own never pair, and others at few n-grams.
     """
-    columns = ["gram", "set", "part", "after", "size"]
-    sized = rows.filter("rare").withColumn("after", F.col("common") - F.col("place") + 1).select(*columns[:-1]).join(sizes, "set").select(*columns)
+    sized = bounded(rows, sizes)
     a, b = sized.toDF("gram", "a", "part_a", "after_a", "size_a"), sized.toDF("gram", "b", "part_b", "after_b", "size_b")
-    most = F.least("after_a", "after_b")
-    alike = 100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)
+    alike = may_link("after_a", "after_b", "size_a", "size_b", percent)
     return a.join(b, "gram").filter((F.col("part_a") != F.col("part_b")) & (F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
 
 
@@ -234,6 +265,18 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     still = materialize(meeting_points(with_parts(whole, parts), every, percent / 100, ["set"]), "open")
     discard(meeting)
     compared = light(materialize(fragments.join(still.select("set").distinct(), "set", "left_semi"), "compared"))
+    # Each turn joins components, and what lies within one need not be compared any more.
+    turn, tried, new = 0, 1, 1
+    while new > LINKING_SHARE * tried:
+        turn += 1
+        partners = materialize(next_partners(still, sizes, percent, turn), "partners")
+        found = materialize(linked_pairs(partners, compared, sizes, percent), "pairs")
+        tried, new = partners.count(), found.count()
+        links = links.union(found)
+        joined = connected_components(found.union(still.select("set", "part").distinct()))
+        fewer = materialize(meeting_points(with_parts(still, joined), every, percent / 100, ["set"]), "open")
+        discard(still, partners)
+        still = fewer
     more = linked_pairs(open_pairs(still, sizes, percent), compared, sizes, percent)
     every_link = materialize(links.union(more), "pairs")
     discard(fragments, still)

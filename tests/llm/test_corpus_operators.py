@@ -107,6 +107,26 @@ def test_similar_documents_share_a_component(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_family_near_the_threshold_loses_no_link(spark):
+    """150 edited copies of one text made up for the test: about as many pairs lie below the threshold as above."""
+    draw, own = random.Random(8), prose(3, 400).split()
+    texts = []
+    for i in range(150):
+        copy = list(own)
+        for at in draw.sample(range(400), 12 if i % 2 else 7):
+            copy[at] = f"edit{i}x{at}"
+        texts.append(copy)
+    sets = [{tuple(x[i : i + 5]) for i in range(396)} for x in texts]
+    parts = list(range(150))
+    for i, a in enumerate(sets):
+        for k, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and parts[i] != parts[k]:
+                low, high = sorted((parts[i], parts[k]))
+                parts = [low if x == high else x for x in parts]
+    found = near_duplicates(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(parts)) and 1 < len(set(parts)) < 150
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
