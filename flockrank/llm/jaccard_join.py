@@ -36,7 +36,7 @@ FRAGMENTS = 4
 BROADCAST_ROWS = 2_000_000
 #: N-gram lists with up to this many n-grams in all (16 MB) are sent to every task.
 BROADCAST_NGRAMS = 2_000_000
-#: Sets are compared with so many partners at a time, as long as more than this part of the pairs are linked.
+#: Sets are compared with up to so many partners at a time, as long as more than this part of the pairs are linked.
 PARTNERS = 32
 LINKING_SHARE = 0.01
 
@@ -207,19 +207,21 @@ def may_link(after_a: str, after_b: str, size_a: str, size_b: str, percent: int)
 
 
 def next_partners(rows: DataFrame, sizes: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Up to PARTNERS pairs (a, b) for every set, with likely partners from other parts; each turn draws others.
+    """A few pairs (a, b) for every set, with likely partners from other parts; each turn draws others, and more.
 
-    At each n-gram up to PARTNERS sets, drawn by hash, stand for all that hold it,
-    so what a set is compared with does not grow with the number of sets like it.
+    At each n-gram as many sets, drawn by hash, stand for all that hold it, so
+    what a set is compared with does not grow with the number of sets like it.
+    Most components join at the first partners; the more are for those left.
     """
+    few = min(2 ** (turn + 1), PARTNERS)
     sized = bounded(rows, sizes)
     draw = F.xxhash64(F.lit(turn), "gram", "set")
-    slots = sized.groupBy("gram", F.pmod(draw, F.lit(PARTNERS)).alias("slot")).agg(F.max(F.struct(draw.alias("draw"), "set", "part", "after", "size")).alias("of"))
+    slots = sized.groupBy("gram", F.pmod(draw, F.lit(few)).alias("slot")).agg(F.max(F.struct(draw.alias("draw"), "set", "part", "after", "size")).alias("of"))
     drawn = slots.select("gram", *[F.col(f"of.{x}").alias(f"{x}_b") for x in ("set", "part", "after", "size")])
     met = sized.join(drawn, "gram").filter(F.col("part") != F.col("part_b")).filter(may_link("after", "after_b", "size", "size_b", percent))
     often = met.groupBy("set", "set_b").agg(F.count("*").alias("n"))
     first = Window.partitionBy("set").orderBy(F.desc("n"), F.xxhash64(F.lit(turn), "set", "set_b"))
-    best = often.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= PARTNERS)
+    best = often.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= few)
     return best.select(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).distinct()
 
 
