@@ -4,6 +4,7 @@ import datetime as dt
 
 from flockrank.operators.coerce import coerce_to_schema
 from flockrank.schema import RECORD_COLUMNS, UPLOAD_SCHEMA, UPLOAD_FIELDS
+from flockrank.session import METHOD_LIMIT_CONF
 
 
 def _line(record_id, **cells):
@@ -84,3 +85,23 @@ def test_dates_and_sex(spark):
     assert rows[4]["birth_date"] is None and rows[4]["sex"] == "?"
     assert rows[5]["birth_date"] == dt.date(2036, 5, 1) and rows[5]["sex"] == "Unknown"
     assert rows[6]["birth_date"] is None and rows[6]["sex"] is None
+
+
+def test_white_space_of_any_script(spark):
+    rows = _typed(
+        spark,
+        [
+            _line(1, animal_id="　É12 ", mgmt_group="mob é", sire_id=" n/a", wt_birth=" 4.5 "),
+            _line(2, animal_id=" \t ", mgmt_group=" ", sire_id="NULL\n", wt_birth="4.5\x85"),
+        ],
+    )
+    assert (rows[1]["animal_id"], rows[1]["mgmt_group"], rows[1]["sire_id"], rows[1]["wt_birth"]) == ("É12", "mob é", None, 4.5)
+    assert (rows[2]["animal_id"], rows[2]["mgmt_group"], rows[2]["sire_id"], rows[2]["wt_birth"]) == (None, None, None, 4.5)
+
+
+def test_generated_methods_stay_short_enough_to_be_compiled(spark):
+    for limit, kept in (("65535", 8000), ("4000", 4000)):
+        spark.conf.set(METHOD_LIMIT_CONF, limit)
+        coerce_to_schema(spark.createDataFrame([_line(1)], UPLOAD_SCHEMA))
+        assert int(spark.conf.get(METHOD_LIMIT_CONF)) == kept
+    spark.conf.unset(METHOD_LIMIT_CONF)
