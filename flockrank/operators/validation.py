@@ -8,7 +8,7 @@ codes a line breaks, which splits the lines into valid and quarantined.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,8 +141,13 @@ def with_parsed(uploads: DataFrame) -> DataFrame:
     return parse_fields(uploads, failures=True)
 
 
-def violation_codes(as_of: dt.date = DEFAULT_AS_OF) -> Column:
-    """Sorted distinct rule codes of a line from its raw and ``p_`` parsed fields."""
+def violation_codes(as_of: dt.date = DEFAULT_AS_OF, others: Mapping[str, Column] | None = None) -> Column:
+    """Sorted distinct rule codes of a line from its raw and ``p_`` parsed fields.
+
+    ``others`` adds codes with their conditions. The codes are listed in order
+    and nulls are left out by ``array_except``: functions that take a lambda,
+    as ``array_compact`` does, would have Spark interpret every condition.
+    """
 
     def p(c: str) -> Column:
         return F.col(f"p_{c}")
@@ -168,20 +173,22 @@ def violation_codes(as_of: dt.date = DEFAULT_AS_OF) -> Column:
         | _outside("p_temperament", 1, 5)
         | ~F.coalesce(p("cull_flag"), F.lit(0)).isin(0, 1)
     )
-    codes = [
-        F.when(p("animal_id").isNull(), F.lit("missing_animal_id")),
-        F.when(p("sex").isNull(), F.lit("missing_sex")),
-        F.when(p("birth_date").isNull(), F.lit("missing_birth_date")),
-        F.when(p("mgmt_group").isNull(), F.lit("missing_mgmt_group")),
-        F.when(p("sex").isNotNull() & ~p("sex").isin(*SEX_CODES), F.lit("invalid_sex")),
-        F.when(p("birth_date") > F.lit(as_of), F.lit("future_birth_date")),
-        F.when(any_unparseable, F.lit("unparseable_value")),
-        F.when(negative, F.lit("negative_value")),
-        F.when(_outside("p_preg_scan", 0, 1), F.lit("preg_scan_range")),
-        F.when(score_range, F.lit("score_range")),
-        F.when(regress, F.lit("weight_regress")),
-    ]
-    return F.array_sort(F.array_compact(F.array(*codes)))
+    broken = {
+        "missing_animal_id": p("animal_id").isNull(),
+        "missing_sex": p("sex").isNull(),
+        "missing_birth_date": p("birth_date").isNull(),
+        "missing_mgmt_group": p("mgmt_group").isNull(),
+        "invalid_sex": p("sex").isNotNull() & ~p("sex").isin(*SEX_CODES),
+        "future_birth_date": p("birth_date") > F.lit(as_of),
+        "unparseable_value": any_unparseable,
+        "negative_value": negative,
+        "preg_scan_range": _outside("p_preg_scan", 0, 1),
+        "score_range": score_range,
+        "weight_regress": regress,
+        **(others or {}),
+    }
+    codes = [F.when(broken[code], F.lit(code)) for code in sorted(broken)]
+    return F.array_except(F.array(*codes), F.array(F.lit(None).cast("string")))
 
 
 def row_contract_violations(uploads: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

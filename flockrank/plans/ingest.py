@@ -37,10 +37,7 @@ def classify_lines(uploads: DataFrame, files: DataFrame, as_of: dt.date = DEFAUL
     """Every line with provenance, parsed fields (``p_*``), reasons and status."""
     lines = with_parsed(add_provenance(uploads, files))
     supported = reader_for(file_suffix(F.col("source_file"))).isNotNull() & F.col("source_file").isNotNull()
-    reasons = F.array_sort(
-        F.array_distinct(F.concat(violation_codes(as_of), F.array(F.when(~supported, F.lit(UNSUPPORTED))))),
-    )
-    reasons = F.array_compact(reasons)
+    reasons = violation_codes(as_of, {UNSUPPORTED: ~supported})
     return lines.withColumn("reasons", reasons).withColumn(
         "status", F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("quarantined"))
     )

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from flockrank.operators.coerce import coerce_to_schema
+from flockrank.operators.validation import row_contract_violations
 from flockrank.schema import RECORD_COLUMNS, UPLOAD_SCHEMA, UPLOAD_FIELDS
 from flockrank.session import METHOD_LIMIT_CONF
 
@@ -105,3 +106,9 @@ def test_generated_methods_stay_short_enough_to_be_compiled(spark):
         coerce_to_schema(spark.createDataFrame([_line(1)], UPLOAD_SCHEMA))
         assert int(spark.conf.get(METHOD_LIMIT_CONF)) == kept
     spark.conf.unset(METHOD_LIMIT_CONF)
+
+
+def test_rule_conditions_are_not_inside_a_lambda(spark, capsys):
+    row_contract_violations(spark.createDataFrame([_line(1)], UPLOAD_SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "missing_animal_id" in plan and "lambda" not in plan
