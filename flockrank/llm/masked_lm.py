@@ -164,12 +164,18 @@ def token_runs(column: pa.Array, frequent: np.ndarray, model: tuple | None = Non
         yield row, tokens, first, within
 
 
-def contexts(tokens: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Tokens around each place; VOCABULARY stands for places outside the text."""
-    of = np.searchsorted(first, at, "right") - 1
-    places = at[:, None] + np.array(PLACES)
-    inside = (places >= first[of][:, None]) & (places < first[of + 1][:, None])
-    return np.where(inside, tokens[np.clip(places, 0, len(tokens) - 1)], VOCABULARY)
+def spaced(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens with VOCABULARY around every text, as far as PLACES reach, and the place of each token there."""
+    gap = max(PLACES)
+    places = np.arange(len(tokens)) + gap * np.repeat(np.arange(1, len(first)), np.diff(first))
+    apart = np.full(len(tokens) + gap * len(first), VOCABULARY)
+    apart[places] = tokens
+    return apart, places
+
+
+def contexts(apart: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A row for each of PLACES: the tokens there around the given places among spaced tokens."""
+    return np.take(apart, places + np.array(PLACES)[:, None])
 
 
 def fresh_parameters() -> Parameters:
@@ -182,17 +188,21 @@ def fresh_parameters() -> Parameters:
 
 
 def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
+    highest = x
+    while highest.shape[1] > 1:  # halving is faster than a maximum along short rows
+        half = highest.shape[1] // 2
+        highest = np.maximum(highest[:, :half], highest[:, half:])
+    x = x - highest
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
 def predict(p: Parameters, around: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hidden layer, and log-probabilities of all groups and of all members of the token's group."""
-    hidden = p["embed"][0][around[:, 0]]
+    hidden = np.take(p["embed"][0], around[0], axis=0)
     for i in range(1, len(PLACES)):
-        hidden = hidden + p["embed"][i][around[:, i]]
+        hidden += np.take(p["embed"][i], around[i], axis=0)
     hidden = np.tanh(hidden)
-    return hidden, log_softmax(hidden @ p["group"] + p["group_bias"]), log_softmax(hidden @ p["member"] + p["member_bias"][tokens // GROUP])
+    return hidden, log_softmax(hidden @ p["group"] + p["group_bias"]), log_softmax(hidden @ p["member"] + np.take(p["member_bias"], tokens // GROUP, axis=0))
 
 
 def train_step(p: Parameters, squares: Parameters, around: np.ndarray, tokens: np.ndarray) -> None:
@@ -208,12 +218,13 @@ def train_step(p: Parameters, squares: Parameters, around: np.ndarray, tokens: n
     one_hot = np.zeros((len(tokens), GROUP), np.float32)
     one_hot[rows, group] = 1
     for i in range(len(PLACES)):
-        order = np.argsort(around[:, i].astype(np.int16), kind="stable")  # a radix sort
-        near = around[order, i]
+        order = np.argsort(around[i].astype(np.int16), kind="stable")  # a radix sort
+        near = around[i][order]
         starts = np.flatnonzero(np.diff(near, prepend=-1))
-        words, step = near[starts], np.add.reduceat(d_hidden[order], starts)
-        squares["embed"][i, words] += step * step
-        p["embed"][i, words] -= (RATE * step / (np.sqrt(squares["embed"][i, words]) + 1e-8)).astype(np.float32)
+        words, step = near[starts], np.add.reduceat(np.take(d_hidden, order, axis=0), starts)
+        square = np.take(squares["embed"][i], words, axis=0) + step * step
+        squares["embed"][i, words] = square
+        p["embed"][i, words] -= (RATE * step / (np.sqrt(square) + 1e-8)).astype(np.float32)
     steps = {
         "group": hidden.T @ d_group, "group_bias": d_group.sum(axis=0),
         "member": hidden.T @ d_member, "member_bias": one_hot.T @ d_member,
@@ -255,9 +266,10 @@ def train_round(docs: DataFrame, frequent, start: Parameters, number: int, round
         for batch in batches:
             for _, tokens, first, _ in token_runs(batch.column("text"), words):
                 chosen = round_places(len(tokens), number, rounds)
+                apart, places = spaced(tokens, first)
                 for i in range(0, len(chosen), BATCH):
                     at = chosen[i : i + BATCH]
-                    train_step(p, squares, contexts(tokens, first, at), tokens[at])
+                    train_step(p, squares, contexts(apart, places[at]), tokens[at])
                 seen += len(chosen)
         if seen:
             parts = np.array_split(flat(p) * np.float64(seen), blocks)
@@ -304,9 +316,10 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 2) -> DataFrame:
         counts, totals = [np.zeros(0, np.int64)], [np.zeros(0)]
         for _, tokens, first, within in token_runs(texts, words, rare):
             logp = np.zeros(len(tokens) + 1)
-            for i in range(0, len(tokens), 8 * BATCH):
-                at = np.arange(i, min(i + 8 * BATCH, len(tokens)))
-                _, group, member = predict(p, contexts(tokens, first, at), tokens[at])
+            apart, places = spaced(tokens, first)
+            for i in range(0, len(tokens), 2 * BATCH):
+                at = np.arange(i, min(i + 2 * BATCH, len(tokens)))
+                _, group, member = predict(p, contexts(apart, places[at]), tokens[at])
                 rows = np.arange(len(at))
                 logp[at + 1] = group[rows, tokens[at] // GROUP] + member[rows, tokens[at] % GROUP]
             logp[1:] += within

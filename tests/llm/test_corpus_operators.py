@@ -16,7 +16,7 @@ from flockrank.llm.cotraining import hash_of, quality_scores
 from flockrank.llm.decontamination import benchmark_matches
 from flockrank.llm.hilbert_sharding import curve_index, hilbert_shards, levels
 from flockrank.llm.jaccard_join import near_duplicates
-from flockrank.llm.masked_lm import pseudo_likelihood, round_places, word_shares
+from flockrank.llm.masked_lm import VOCABULARY, contexts, pseudo_likelihood, round_places, spaced, word_shares
 from flockrank.llm.perplexity import quality_rules
 from flockrank.llm.source_mixing import mix_sources, repeat_documents
 from flockrank.llm.suffix_dedup import remove_repeated_strings
@@ -297,6 +297,16 @@ def test_words_that_all_tie_are_known(spark):
     assert len(frequent) == 768 and 130_000 < len(known) + 768 <= 131_500
 
 
+def test_masked_model_looks_no_further_than_the_text():
+    tokens, first = np.arange(1, 7), np.array([0, 2, 2, 6])  # the second text is empty
+    apart, places = spaced(tokens, first)
+    none = VOCABULARY
+    assert contexts(apart, places).T.tolist() == [
+        [none, none, none, 2, none, none], [none, none, 1, none, none, none],
+        [none, none, none, 4, 5, 6], [none, none, 3, 5, 6, none], [none, 3, 4, 6, none, none], [3, 4, 5, none, none, none],
+    ]
+
+
 def test_masked_model_tells_rare_words_from_gibberish(spark):
     """Both texts are made up and have the same word endings; one has words that other texts hold too."""
     draw = random.Random(4)
