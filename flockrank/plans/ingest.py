@@ -11,6 +11,7 @@ from flockrank.functions.hashing import row_hash
 from flockrank.operators.coerce import PARSED_FIELDS
 from flockrank.operators.validation import DEFAULT_AS_OF, validation_summary, violation_codes, with_parsed
 from flockrank.schema import RECORD_COLUMNS, UPLOAD_FIELDS
+from flockrank.session import settings
 from flockrank.sources.routing import file_suffix, reader_for
 
 INGEST_COLUMNS = ("record_id", "file_id", "source_file", "row_hash", "status", "reasons")
@@ -56,6 +57,17 @@ def typed_columns() -> list:
     return out
 
 
+def write_by_status(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write classified lines with one folder for each status.
+
+    Spark sorts rows by folder before it writes them. These have some 80
+    columns, so the sort would take more memory than everything else and spill
+    to disk; instead every task keeps the files of both folders open.
+    """
+    with settings(lines.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        lines.write.mode(mode).partitionBy("status").parquet(path)
+
+
 def write_ingest(spark: SparkSession, uploads: DataFrame, files: DataFrame, out: str, as_of: dt.date = DEFAULT_AS_OF) -> dict[str, str]:
     """Write the ingest tables under ``out`` and return their paths.
 
@@ -71,7 +83,7 @@ def write_ingest(spark: SparkSession, uploads: DataFrame, files: DataFrame, out:
     select += [F.col(f"bad_{c}") for c in PARSED_FIELDS]
     select.append(F.col("status"))
     paths = {"lines": f"{out}/lines", "summary": f"{out}/validation_summary"}
-    classified.select(*select).write.partitionBy("status").parquet(paths["lines"])
+    write_by_status(classified.select(*select), paths["lines"])
     # The summary is taken from the written lines, not by parsing again.
     validation_summary(spark.read.parquet(paths["lines"]), uploads.columns).write.parquet(paths["summary"])
     return paths

@@ -2,9 +2,14 @@
 
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
+
+from flockrank.plans.ingest import read_ingest_result, write_ingest
 from flockrank.schema import UPLOAD_FIELDS, UPLOAD_SCHEMA
 from flockrank.streaming.ingest import read_quality_counts, start_quality_counts_stream
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def _tables(spark):
     rows = []
@@ -16,6 +21,16 @@ def _tables(spark):
     return spark.createDataFrame(rows, UPLOAD_SCHEMA), spark.createDataFrame([(1, "farm.csv")], "file_id long, file_name string")
 
 
+def test_lines_are_written_by_status_without_a_sort(spark, tmp_path, monkeypatch):
+    seen, before, write = [], spark.conf.get(OPEN_FILES), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: seen.append(spark.conf.get(OPEN_FILES)) or write(self, *a, **b))
+    lines, files = _tables(spark)
+    paths = write_ingest(spark, lines, files, f"{tmp_path}/out")
+    assert seen[0] == "2" and spark.conf.get(OPEN_FILES) == before
+    counts = read_ingest_result(spark, paths["lines"]).groupBy("status").count().collect()
+    assert dict(counts) == {"valid": 8, "quarantined": 4}
+
+
 def test_day_counts_keep_few_state_partitions(spark, tmp_path):
     lines, files = _tables(spark)
     lines.coalesce(1).write.parquet(f"{tmp_path}/landing")
