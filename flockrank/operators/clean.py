@@ -2,12 +2,13 @@
 
 The steps run in a fixed order: defaults, text normalization, range clamps
 and negative weights, then winsorizing of nine measured traits to their
-whole-table 1.5 IQR fences. No animal is dropped and nulls stay null.
+whole-table 1.5 IQR fences. No animal is dropped and nulls stay null. A table
+may hold only some of the fields; each step repairs those that it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,21 @@ from flockrank.stored import materialize
 Q1, Q3 = 0.25, 0.75
 
 
+def _replaced(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """The table with new values for those of the columns that it has."""
+    return df.withColumns({name: value for name, value in columns.items() if name in df.columns})
+
+
 def fill_missing_defaults(df: DataFrame) -> DataFrame:
     """Unknown parents and cull reason become 'Unknown'; a missing cull flag 0."""
-    return df.withColumns(
+    return _replaced(
+        df,
         {
             "sire_id": F.coalesce("sire_id", F.lit("Unknown")),
             "dam_id": F.coalesce("dam_id", F.lit("Unknown")),
             "cull_reason": F.coalesce("cull_reason", F.lit("Unknown")),
             "cull_flag": F.coalesce("cull_flag", F.lit(0)),
-        }
+        },
     )
 
 
@@ -49,9 +56,7 @@ def normalize_group(c: Column) -> Column:
 
 
 def normalize_sex_and_group(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {"sex": normalize_sex(F.col("sex")), "mgmt_group": normalize_group(F.col("mgmt_group"))}
-    )
+    return _replaced(df, {"sex": normalize_sex(F.col("sex")), "mgmt_group": normalize_group(F.col("mgmt_group"))})
 
 
 def clamp_and_null_negative(df: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def clamp_and_null_negative(df: DataFrame) -> DataFrame:
     }
     for c in WEIGHT_FIELDS:
         cols[c] = null_if_negative(F.col(c))
-    return df.withColumns(cols)
+    return _replaced(df, cols)
 
 
 def iqr_fences(
@@ -150,7 +155,8 @@ def outlier_report(df: DataFrame, columns: Sequence[str] = WINSORIZED_FIELDS) ->
 def clean_animals(current: DataFrame, approx: bool = False) -> DataFrame:
     """Defaults, normalization, clamps, then winsorizing over the clamped table."""
     staged = current.transform(fill_missing_defaults).transform(normalize_sex_and_group).transform(clamp_and_null_negative)
-    return winsorize(staged, WINSORIZED_FIELDS, approx=approx)
+    measured = [c for c in WINSORIZED_FIELDS if c in staged.columns]
+    return winsorize(staged, measured, approx=approx) if measured else staged
 
 
 def pre_winsor(current: DataFrame) -> DataFrame:

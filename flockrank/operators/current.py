@@ -29,5 +29,5 @@ def latest_per_key(records: DataFrame, key: str = "animal_id") -> DataFrame:
 
 
 def current_animals(records: DataFrame) -> DataFrame:
-    """Typed records reduced to the current record per animal tag."""
-    return latest_per_key(records).select(*RECORD_COLUMNS)
+    """Typed records, or some of their columns, reduced to the current record per animal tag."""
+    return latest_per_key(records).select(*[c for c in RECORD_COLUMNS if c in records.columns])

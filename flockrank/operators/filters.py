@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from flockrank.operators.presets import Preset
 
 HARD_RULES = ("birth", "footrot", "dag", "wean", "micron", "bse")
+#: What the hard rules read of an animal.
+FILTER_INPUTS = ("wt_birth", "footrot_score", "dag_score", "wt_wean", "micron", "bse_pass")
 # Soft-flag thresholds: light 200- and 300-day weights, low weaning rate.
 SOFT_200D = 40.0
 SOFT_300D = 50.0

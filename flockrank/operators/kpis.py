@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +22,33 @@ BSE_MAX_FOOTROT = 2
 BSE_MAX_DAG = 2
 BSE_MIN_TEMPERAMENT = 3
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
-
-
-def add_kpis(df: DataFrame) -> DataFrame:
+#: The record fields that each indicator is computed from.
+KPI_INPUTS = {
+    "adg_100_200d": ("wt_100d", "wt_200d"),
+    "adg_200_300d": ("wt_200d", "wt_300d"),
+    "adg_birth_200d": ("wt_birth", "wt_200d"),
+    "cfw": ("gfw",),
+    "micron_score": ("micron",),
+    "staple_len_score": ("staple_len",),
+    "weaning_rate": ("lambs_born", "lambs_weaned"),
+    "pregnancy_success": ("preg_scan",),
+    "reproductive_efficiency": ("lambs_weaned",),
+    "fec_score": ("fec_count",),
+    "health_score": ("footrot_score", "dag_score"),
+    "temperament_score": ("temperament",),
+    "bse_pass": ("wt_300d", "footrot_score", "dag_score", "temperament"),
+    "wt_200d_adj": ("wt_200d",),
+    "wt_300d_adj": ("wt_300d",),
+    "age_200d": (),
+    "age_300d": (),
+}
+
+
+def add_kpis(df: DataFrame, indicators: Collection[str] = tuple(KPI_INPUTS)) -> DataFrame:
     """Growth, wool, reproduction, health and soundness indicators as new columns.
 
+    ``indicators`` chooses some of them; the table needs only their inputs.
+
     Any null operand makes an arithmetic result null; division by zero
     gives null instead of an error.
     """
@@ -37,27 +59,26 @@ def add_kpis(df: DataFrame) -> DataFrame:
         & F.coalesce(c("dag_score") <= BSE_MAX_DAG, F.lit(True))
         & F.coalesce(c("temperament") >= BSE_MIN_TEMPERAMENT, F.lit(True))
     )
-    return df.withColumns(
-        {
-            "adg_100_200d": (c("wt_200d") - c("wt_100d")) / 100.0,
-            "adg_200_300d": (c("wt_300d") - c("wt_200d")) / 100.0,
-            "adg_birth_200d": (c("wt_200d") - c("wt_birth")) / 200.0,
-            "cfw": c("gfw") * WOOL_YIELD,
-            "micron_score": F.try_divide(F.lit(1.0), c("micron") + 0.1),
-            "staple_len_score": c("staple_len"),
-            "weaning_rate": F.when(c("lambs_born") > 0, c("lambs_weaned") / c("lambs_born")),
-            "pregnancy_success": c("preg_scan"),
-            "reproductive_efficiency": c("lambs_weaned"),
-            "fec_score": F.try_divide(F.lit(1.0), c("fec_count") + 1.0),
-            "health_score": row_mean([5 - c("footrot_score"), 5 - c("dag_score")]),
-            "temperament_score": c("temperament").cast("double"),
-            "bse_pass": bse,
-            "wt_200d_adj": c("wt_200d"),
-            "wt_300d_adj": c("wt_300d"),
-            "age_200d": F.lit(200),
-            "age_300d": F.lit(300),
-        }
-    )
+    columns = {
+        "adg_100_200d": (c("wt_200d") - c("wt_100d")) / 100.0,
+        "adg_200_300d": (c("wt_300d") - c("wt_200d")) / 100.0,
+        "adg_birth_200d": (c("wt_200d") - c("wt_birth")) / 200.0,
+        "cfw": c("gfw") * WOOL_YIELD,
+        "micron_score": F.try_divide(F.lit(1.0), c("micron") + 0.1),
+        "staple_len_score": c("staple_len"),
+        "weaning_rate": F.when(c("lambs_born") > 0, c("lambs_weaned") / c("lambs_born")),
+        "pregnancy_success": c("preg_scan"),
+        "reproductive_efficiency": c("lambs_weaned"),
+        "fec_score": F.try_divide(F.lit(1.0), c("fec_count") + 1.0),
+        "health_score": row_mean([5 - c("footrot_score"), 5 - c("dag_score")]),
+        "temperament_score": c("temperament").cast("double"),
+        "bse_pass": bse,
+        "wt_200d_adj": c("wt_200d"),
+        "wt_300d_adj": c("wt_300d"),
+        "age_200d": F.lit(200),
+        "age_300d": F.lit(300),
+    }
+    return df.withColumns({name: value for name, value in columns.items() if name in indicators})
 
 
 def age_in_days(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

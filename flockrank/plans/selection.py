@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from flockrank.operators.culling import add_cull_reasons
 from flockrank.operators.filters import (
+    FILTER_INPUTS,
     add_soft_flags,
     apply_hard_filters,
     column_thresholds,
@@ -44,12 +45,16 @@ from flockrank.operators.scoring import (
 )
 from flockrank.operators.standardize import category_scores_from_std, standardize
 from flockrank.plans.stages import materialize
-from flockrank.schema import CATEGORIES, STD_TRAITS
+from flockrank.schema import CATEGORIES, RAW_TRAITS_BY_CATEGORY, STD_TRAITS, TRAIT_MAP_FIELDS
 
 RUN_COLUMNS = (
     "animal_id", "sex", "contemporary_group", "composite_score", "rank",
     "ram_rank", "selection_recommended", "cull_recommended", "cull_reasons",
 )
+#: What the category scores are computed from.
+SCORE_INPUTS = tuple(t for traits in RAW_TRAITS_BY_CATEGORY.values() for t in traits) + ("health_score", "temperament_score")
+#: What filtering, scoring, ranking, culling and explaining read of an animal.
+SELECTION_INPUTS = ("animal_id", "sex", "contemporary_group", "cull_flag", "wt_200d", "wt_300d") + FILTER_INPUTS + SCORE_INPUTS + TRAIT_MAP_FIELDS
 TOP_SELECTION = 10
 
 

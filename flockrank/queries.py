@@ -27,6 +27,7 @@ from flockrank.plans import selection
 from flockrank.plans.contract import split_by_contract
 from flockrank.plans.lineage import file_lineage
 from flockrank.plans.stages import (
+    ANIMAL_KPI_COLUMNS,
     animal_kpis as kpis_of,
     clean_from_uploads,
     current_from_uploads,
@@ -34,7 +35,7 @@ from flockrank.plans.stages import (
     typed_lines,
 )
 from flockrank.plans.withdrawal import withdraw_files
-from flockrank.schema import CATEGORIES, WINSORIZED_FIELDS
+from flockrank.schema import CATEGORIES, STD_TRAITS, WINSORIZED_FIELDS
 from flockrank.sources.routing import format_routing
 from flockrank.sources.tables import read_presets, read_upload_files, read_uploads, read_weighings
 
@@ -60,9 +61,9 @@ def _clean(spark, d, approx=False):
     return clean_from_uploads(_uploads(spark, d), approx=approx)
 
 
-def _kpis(spark, d, window_days=30):
-    """The KPI table, written to the checkpoint folder once per job."""
-    return materialize(kpis_of(_uploads(spark, d), window_days))
+def _kpis(spark, d, columns=ANIMAL_KPI_COLUMNS):
+    """The KPI table with the columns that a job reads, written to the checkpoint folder once per job."""
+    return materialize(kpis_of(_uploads(spark, d), columns=columns))
 
 
 def _preset(spark, d, name=DEFAULT_PRESET):
@@ -82,8 +83,8 @@ def _survivors_scored(spark, d, name=DEFAULT_PRESET):
     return materialize(scoring.add_composite(surv, weights, divisor), "scored")
 
 
-def _full_run(spark, d, name=DEFAULT_PRESET):
-    return selection.full_selection(_kpis(spark, d), _preset(spark, d, name))
+def _full_run(spark, d, name=DEFAULT_PRESET, columns=selection.SELECTION_INPUTS):
+    return selection.full_selection(_kpis(spark, d, columns), _preset(spark, d, name))
 
 
 # ---------------------------------------------------------------- typing and current records
@@ -376,7 +377,7 @@ def full_selection_run(spark, d, preset: str = DEFAULT_PRESET):
     from flockrank.plans.export import write_selection_outputs
     from flockrank.session import run_folder
 
-    run = _full_run(spark, d, preset)
+    run = _full_run(spark, d, preset, ANIMAL_KPI_COLUMNS)  # the survivors are written with their whole records
     paths = write_selection_outputs(spark, run, run_folder(spark, "selection"))
     return spark.read.parquet(paths["run"])
 
@@ -428,7 +429,7 @@ def sire_progeny_summary_by_preset(spark, d):
 
 def sire_breeding_values(spark, d, trait: str = "wt_200d", heritability: float = 0.3):
     """Breeding value of every sire for one trait, fair across contemporary groups."""
-    return breeding_values_of(_kpis(spark, d), trait, heritability)
+    return breeding_values_of(_kpis(spark, d, ("sire_id", standardize.GROUP, trait)), trait, heritability)
 
 
 def ram_mating_exclusions(spark, d, preset: str = DEFAULT_PRESET):
