@@ -77,7 +77,7 @@ def _thresholds(spark, d, name=DEFAULT_PRESET):
 def _survivors_scored(spark, d, name=DEFAULT_PRESET):
     """Hard-filter survivors with soft flags, category and composite scores."""
     p = _preset(spark, d, name)
-    surv = filters.apply_hard_filters(_kpis(spark, d), filters.preset_thresholds(p))
+    surv = filters.apply_hard_filters(_kpis(spark, d, selection.SELECTION_INPUTS), filters.preset_thresholds(p))
     surv = filters.add_soft_flags(surv).transform(scoring.add_category_scores)
     weights, divisor = scoring.literal_weights(p.weights)
     return materialize(scoring.add_composite(surv, weights, divisor), "scored")
