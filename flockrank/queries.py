@@ -468,7 +468,7 @@ def selection_changes(spark, d, preset: str = DEFAULT_PRESET, cutoff: dt.datetim
     """What the lines received since ``cutoff`` changed in the selection."""
     chosen, uploads = _preset(spark, d, preset), _uploads(spark, d)
     runs = [
-        selection.full_selection(materialize(kpis_of(lines)), chosen).survivors
+        selection.full_selection(materialize(kpis_of(lines, columns=selection.SELECTION_INPUTS)), chosen).survivors
         for lines in (uploads.where(F.col("received_at") < F.lit(cutoff)), uploads)
     ]
     return selection.selection_changes(*runs)
