@@ -481,7 +481,7 @@ def farm_progress_report(spark, d, preset: str = DEFAULT_PRESET):
 
 def benchmark_standing(spark, d, benchmark: str = "MOB 1"):
     """Standing of every animal's traits among all animals and among one management group."""
-    return standardize.benchmark_standing(_kpis(spark, d), F.col("mgmt_group") == benchmark)
+    return standardize.benchmark_standing(_kpis(spark, d, ("animal_id", "mgmt_group", *STD_TRAITS)), F.col("mgmt_group") == benchmark)
 
 
 def animal_record_history(spark, d):
