@@ -265,7 +265,7 @@ def filter_summary(spark, d, preset: str = DEFAULT_PRESET):
 
 
 def preset_filter_comparison(spark, d):
-    return filters.preset_filter_comparison(_kpis(spark, d), read_presets(spark, d))
+    return filters.preset_filter_comparison(_kpis(spark, d, filters.FILTER_INPUTS), read_presets(spark, d))
 
 
 # ---------------------------------------------------------------- culling
