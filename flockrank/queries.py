@@ -396,7 +396,7 @@ def multi_preset_run(spark, d):
     from flockrank.session import run_folder
 
     out = run_folder(spark, "multi-preset")
-    rows = selection.multi_preset_selection(_kpis(spark, d), read_presets(spark, d))
+    rows = selection.multi_preset_selection(_kpis(spark, d, selection.SELECTION_INPUTS), read_presets(spark, d))
     rows.hint("rebalance", "preset_name").write.partitionBy("preset_name").parquet(f"{out}/runs")
     skipped = preset_ops.validate_presets(read_presets(spark, d)).where(~F.col("valid")).select("preset_name", "errors")
     skipped.write.parquet(f"{out}/skipped_presets")
