@@ -417,7 +417,7 @@ def weighted_composite_general(spark, d):
 
 def sire_progeny_summary(spark, d, preset: str = DEFAULT_PRESET):
     p = _preset(spark, d, preset)
-    scored = scoring.add_category_scores(_kpis(spark, d))
+    scored = scoring.add_category_scores(_kpis(spark, d, ("sire_id", *selection.SCORE_INPUTS)))
     weights, divisor = scoring.literal_weights(p.weights)
     scored = scoring.add_composite(scored, weights, divisor)
     return selection.sire_summary(scored)
@@ -425,7 +425,7 @@ def sire_progeny_summary(spark, d, preset: str = DEFAULT_PRESET):
 
 def sire_progeny_summary_by_preset(spark, d):
     """Sires ranked by their progeny under every valid preset."""
-    return selection.sires_by_preset(_kpis(spark, d), read_presets(spark, d))
+    return selection.sires_by_preset(_kpis(spark, d, ("sire_id", *selection.SCORE_INPUTS)), read_presets(spark, d))
 
 
 def sire_breeding_values(spark, d, trait: str = "wt_200d", heritability: float = 0.3):
